@@ -114,7 +114,7 @@ def equal_width_histogram(
     vals = df.where(v.isNotNull())
     for k in keys:
         vals = vals.where(F.col(k).isNotNull())
-    bounds = vals.groupBy(*keys).agg(F.min(v).alias("_mn"), F.max(v).alias("_mx"))
+    bounds = vals.groupBy(*keys).agg(F.min(v).alias("_mn"), F.max(v).alias("_mx")).where(F.col("_mn").isNotNull())
     mn, mx = F.col("_mn").cast("double"), F.col("_mx").cast("double")
     same = mn == mx
     lo = F.when(same, mn - F.when(mn != 0, F.abs(mn) * 0.001).otherwise(F.lit(0.001))).otherwise(mn)
