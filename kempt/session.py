@@ -63,6 +63,14 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def input_key(path: str) -> str:
+    """A short stable name for an input location, so that work folders (stream checkpoints
+    above all) are never shared between different inputs."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df``: a reliable checkpoint into the shared folder when one is set,
     otherwise a disk-backed persist (recomputed from lineage if an executor is lost)."""

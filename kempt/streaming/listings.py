@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kempt.plans import products as P
-from kempt.session import work_path
+from kempt.session import input_key, work_path
 from kempt.streaming.runner import read_appended, read_latest, run_to_completion, stream_table
 
 
@@ -29,7 +29,7 @@ def first_listing_per_name(stream: DataFrame, order: str = "row_id") -> DataFram
 
 def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """product_listings read as a stream and cleaned row by row; returns the appended rows."""
-    out, ck = work_path(spark, "stream_clean_listings", "out"), work_path(spark, "stream_clean_listings", "checkpoint")
+    out, ck = work_path(spark, "stream_clean_listings", input_key(tables_dir), "out"), work_path(spark, "stream_clean_listings", input_key(tables_dir), "checkpoint")
     stream = clean_listings_stream(stream_table(spark, tables_dir, "product_listings"))
     run_to_completion(stream, out, ck)
     return read_appended(spark, out, stream.schema)
@@ -37,7 +37,7 @@ def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """product_listings read as a stream, first listing per name kept in streaming state."""
-    out, ck = work_path(spark, "stream_dedup_listings", "out"), work_path(spark, "stream_dedup_listings", "checkpoint")
+    out, ck = work_path(spark, "stream_dedup_listings", input_key(tables_dir), "out"), work_path(spark, "stream_dedup_listings", input_key(tables_dir), "checkpoint")
     raw = stream_table(spark, tables_dir, "product_listings")
     stream = first_listing_per_name(raw).select(*raw.columns)
     run_to_completion(stream, out, ck, output_mode="update")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kempt.functions.tagging import tag_all
 from kempt.functions.vocabulary import SKILL_RULES
 from kempt.plans import jobs as J
-from kempt.session import work_path
+from kempt.session import input_key, work_path
 from kempt.streaming.runner import read_appended, read_latest, run_to_completion, stream_table
 
 TAGGED_COLUMNS = [
@@ -31,7 +31,7 @@ def skill_counts_stream(stream: DataFrame) -> DataFrame:
 
 def stream_tag_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """job_postings read as a stream, parsed and tagged row by row; returns the appended rows."""
-    out, ck = work_path(spark, "stream_tag_postings", "out"), work_path(spark, "stream_tag_postings", "checkpoint")
+    out, ck = work_path(spark, "stream_tag_postings", input_key(tables_dir), "out"), work_path(spark, "stream_tag_postings", input_key(tables_dir), "checkpoint")
     stream = tag_postings_stream(stream_table(spark, tables_dir, "job_postings"))
     run_to_completion(stream, out, ck)
     return read_appended(spark, out, stream.schema)
@@ -39,7 +39,7 @@ def stream_tag_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """job_postings read as a stream; the final running count per skill."""
-    out, ck = work_path(spark, "stream_skill_counts", "out"), work_path(spark, "stream_skill_counts", "checkpoint")
+    out, ck = work_path(spark, "stream_skill_counts", input_key(tables_dir), "out"), work_path(spark, "stream_skill_counts", input_key(tables_dir), "checkpoint")
     stream = skill_counts_stream(stream_table(spark, tables_dir, "job_postings"))
     run_to_completion(stream, out, ck, output_mode="update")
     return read_latest(spark, out, ["Skill"])
