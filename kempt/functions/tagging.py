@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Rules = Sequence[tuple[str, Sequence[str]]]
@@ -33,15 +33,6 @@ def whole_word(patterns: Sequence[str]) -> str:
     return f"{FLAGS}(?<!{WORD_CHAR})(?:{'|'.join(patterns)})(?!{WORD_CHAR})"
 
 
-def _anchored(patterns: Sequence[str]) -> str:
-    return f"{FLAGS}^(?:{'|'.join(patterns)})\\z"
-
-
-def _matches_whole(patterns: Sequence[str]):
-    anchored = _anchored(patterns)
-    return lambda m: m.rlike(anchored)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -55,15 +46,19 @@ def _is_literal(pattern: str) -> bool:
     return pattern.startswith(r"\Q") and pattern.endswith(r"\E") and r"\E" not in pattern[2:-2]
 
 
-def tag_all(text: Column | str, rules: Rules) -> Column:
-    """Labels of every rule with a whole-word hit in ``text``, in rule order, joined by ``", "``."""
-    text = _col(text)
+def rule_hits(text: Column | str, rules: Rules) -> Column:
+    """Every whole-word match of any rule's pattern in ``text``, in text order (one scan)."""
     # Longer alternatives first, so a term is never shadowed by a shorter prefix of it.
     everything = sorted({p for _, pats in rules for p in pats}, key=len, reverse=True)
-    hits = F.regexp_extract_all(text, F.lit(whole_word(everything)), 0)
+    return F.regexp_extract_all(_col(text), F.lit(whole_word(everything)), 0)
+
+
+def labels_from_hits(hits: Column | str, rules: Rules) -> Column:
+    """The ``", "``-joined labels, in rule order, of the rules that produced some of ``hits``."""
+    hits = _col(hits)
     if all(_is_literal(p) for _, pats in rules for p in pats):
-        # Literal vocabularies: map each case-folded hit to the index of its rule, then
-        # keep the distinct indices in rule order.
+        # Literal vocabularies: map each case-folded hit to the index of its rule, then keep
+        # the distinct indices in rule order.
         index = {}
         for i, (_, pats) in enumerate(rules):
             for p in pats:
@@ -74,9 +69,32 @@ def tag_all(text: Column | str, rules: Rules) -> Column:
         found = F.filter(found, lambda i: i.isNotNull())
         joined = F.array_join(F.transform(found, lambda i: F.element_at(labels, i)), ", ")
     else:
-        per_label = [F.when(F.exists(hits, _matches_whole(pats)), F.lit(label)) for label, pats in rules]
+        # Pattern vocabularies: each label is one regex test on the few matches, joined with a
+        # separator that cannot occur in a match.
+        found = F.array_join(hits, "\u0001")
+        per_label = [
+            F.when(found.rlike(f"{FLAGS}(?:^|\\x01)(?:{'|'.join(pats)})(?:\\x01|\\z)"), F.lit(label)) for label, pats in rules
+        ]
         joined = F.array_join(F.array_compact(F.array(*per_label)), ", ")
-    return F.when(text.isNotNull(), F.nullif(joined, F.lit("")))
+    # A NULL text gives NULL hits and so a NULL result; no hit gives NULL, not "".
+    return F.nullif(joined, F.lit(""))
+
+
+def tag_all(text: Column | str, rules: Rules) -> Column:
+    """Labels of every rule with a whole-word hit in ``text``, in rule order, joined by ``", "``."""
+    return labels_from_hits(rule_hits(text, rules), rules)
+
+
+def with_tags(df: DataFrame, text: str, outputs: dict[str, Rules]) -> DataFrame:
+    """Add one ``tag_all`` column per entry of ``outputs``, scanning ``text`` once per rule set.
+
+    The matches are projected first and the labels derived in a second projection, so each
+    scan runs once per row however many labels read its matches.
+    """
+    tmp = {name: f"_hits_{i}" for i, name in enumerate(outputs)}
+    staged = df.withColumns({tmp[name]: rule_hits(text, rules) for name, rules in outputs.items()})
+    labelled = staged.withColumns({name: labels_from_hits(tmp[name], rules) for name, rules in outputs.items()})
+    return labelled.drop(*tmp.values())
 
 
 def tag_all_by_scan(text: Column | str, rules: Rules) -> Column:

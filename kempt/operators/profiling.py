@@ -179,18 +179,18 @@ def data_types(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFra
 def approx_distinct_by_column(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, rsd: float = 0.01) -> DataFrame:
     """column, count (exact non-null) and unique_approx (HyperLogLog++) for every column.
 
-    One pass with fixed-size sketches per column, for tables too large to count distinct
-    values exactly.
+    The columns are unpivoted and sketched per column in one grouped aggregation: one small
+    fixed-size sketch per (task, column), merged after the shuffle, for tables too large to
+    count distinct values exactly.
     """
     cols = _columns(df, exclude)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(_q(c))).alias(f"_n{i}"), F.approx_count_distinct(F.col(_q(c)), rsd).alias(f"_u{i}")]
-    counts = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").alias("count"), F.col(f"_u{i}").cast("bigint").alias("unique_approx"))
-            for i, c in enumerate(cols)
-        ]
+    cells = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(_q(c)).cast("string").alias("value")) for c in cols])).alias("_p")
+    ).select("_p.*")
+    sketched = cells.groupBy("column").agg(
+        F.count("value").alias("count"), F.approx_count_distinct("value", rsd).cast("bigint").alias("unique_approx")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(sketched, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), F.coalesce("unique_approx", F.lit(0)).cast("bigint").alias("unique_approx")
     )
-    return counts.select(F.inline(rows))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kempt.functions.dates import normalize_date as _normalize_date
 from kempt.functions.numbers import coerce_year as _coerce_year
-from kempt.functions.tagging import first_match, tag_all
+from kempt.functions.tagging import first_match, tag_all, with_tags
 from kempt.functions.text import blank_to_null as _blank_to_null
 from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE_RULES, SKILL_RULES
 from kempt.operators import profiling
@@ -75,7 +75,7 @@ def experience_level(spark, tables_dir):
 
 
 def extract_job_types(spark, tables_dir):
-    return _to_tag(spark, tables_dir).select("row_id", tag_all("job_description", JOB_TYPE_RULES).alias("job_type"))
+    return with_tags(_to_tag(spark, tables_dir), "job_description", {"job_type": JOB_TYPE_RULES}).select("row_id", "job_type")
 
 
 def extract_benefits(spark, tables_dir):
@@ -179,4 +179,4 @@ def jobs_report(spark, tables_dir):
     """Every job report section in one long table (section, row, field, value)."""
     from kempt.plans.report_tables import long_report
 
-    return long_report(J.jobs_report(cleaned(spark, tables_dir)))
+    return long_report(J.jobs_report(materialize(cleaned(spark, tables_dir))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kempt.functions.dates import normalize_date
 from kempt.functions.money import salary_amount, salary_currency, salary_unit
 from kempt.functions.numbers import coerce_year, lenient_number
-from kempt.functions.tagging import first_match, tag_all
+from kempt.functions.tagging import first_match, with_tags
 from kempt.functions.text import blank_to_null, clean_company
 from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE_RULES, SKILL_RULES
 from kempt.operators.cleaning import drop_columns, fill_within_group, impute_group_median
@@ -62,19 +62,11 @@ def drop_blank_company(df: DataFrame) -> DataFrame:
     return out.where(F.col("company") != "")
 
 
-def description_tags(text: str = "job_description") -> dict:
-    """skills, experience_level, job_type and benefits of a description column."""
-    return {
-        "skills": tag_all(text, SKILL_RULES),
-        "experience_level": first_match(text, EXPERIENCE_RULES),
-        "job_type": tag_all(text, JOB_TYPE_RULES),
-        "benefits": tag_all(text, BENEFIT_RULES),
-    }
-
-
 def parse_description(df: DataFrame, text: str = "job_description") -> DataFrame:
-    """Add the four description tags; a NULL or empty description gives four NULLs."""
-    return df.withColumns(description_tags(text))
+    """Add skills, experience_level, job_type and benefits; a NULL or empty text gives four NULLs."""
+    tagged = with_tags(df, text, {"skills": SKILL_RULES, "job_type": JOB_TYPE_RULES, "benefits": BENEFIT_RULES})
+    tagged = tagged.withColumn("experience_level", first_match(text, EXPERIENCE_RULES))
+    return tagged.select(*df.columns, *TAG_COLUMNS)
 
 
 def parse_salary(df: DataFrame, column: str = "salary_estimate") -> DataFrame:

@@ -13,6 +13,7 @@ from kempt.operators.cleaning import dedup_keep_first as _dedup
 from kempt.operators.cleaning import drop_priceless as _drop_priceless
 from kempt.operators.cleaning import price_cross_fill as _cross_fill
 from kempt.plans import products as P
+from kempt.session import materialize
 from kempt.sources.tables import read_table
 
 TABLE = "product_listings"
@@ -140,4 +141,4 @@ def product_report(spark, tables_dir):
     """Every product report section in one long table (section, row, field, value)."""
     from kempt.plans.report_tables import long_report
 
-    return long_report(P.product_report(cleaned(spark, tables_dir)))
+    return long_report(P.product_report(materialize(cleaned(spark, tables_dir))))

@@ -30,11 +30,15 @@ def skill_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_tag_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """job_postings read as a stream, parsed and tagged row by row; returns the appended rows."""
+    """job_postings read as a stream, parsed and tagged row by row; returns the appended rows.
+
+    The tagging runs on each micro-batch as a batch DataFrame, so a micro-batch that arrives as
+    few partitions (one small file) is first spread over the cores.
+    """
     out, ck = work_path(spark, "stream_tag_postings", input_key(tables_dir), "out"), work_path(spark, "stream_tag_postings", input_key(tables_dir), "checkpoint")
-    stream = tag_postings_stream(stream_table(spark, tables_dir, "job_postings"))
-    run_to_completion(stream, out, ck)
-    return read_appended(spark, out, stream.schema)
+    raw = stream_table(spark, tables_dir, "job_postings")
+    run_to_completion(raw, out, ck, prepare=tag_postings_stream)
+    return read_appended(spark, out, tag_postings_stream(raw).schema)
 
 
 def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
