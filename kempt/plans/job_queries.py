@@ -31,7 +31,9 @@ def _to_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.clean_jobs(postings(spark, tables_dir), materialize=materialize)
+    """The cleaned postings, materialised: reports read them several times (bounds and values
+    of a histogram, counts and medians of a summary), so the lineage is cut once here."""
+    return materialize(J.clean_jobs(postings(spark, tables_dir), materialize=materialize))
 
 
 def drop_index_column(spark, tables_dir):
@@ -139,6 +141,10 @@ def salary_distribution(spark, tables_dir):
     return J.salary_distribution(cleaned(spark, tables_dir))
 
 
+def salary_distribution_by_level(spark, tables_dir):
+    return J.salary_distribution_by_level(cleaned(spark, tables_dir))
+
+
 def top_skills(spark, tables_dir):
     return J.top_skills(cleaned(spark, tables_dir))
 
@@ -179,4 +185,4 @@ def jobs_report(spark, tables_dir):
     """Every job report section in one long table (section, row, field, value)."""
     from kempt.plans.report_tables import long_report
 
-    return long_report(J.jobs_report(materialize(cleaned(spark, tables_dir))))
+    return long_report(J.jobs_report(cleaned(spark, tables_dir)))

@@ -212,6 +212,16 @@ def salary_distribution(clean: DataFrame) -> DataFrame:
     return equal_width_histogram(_with_salary(clean), "salary_estimate", "salary_unit", 5, "Salary_Range", "Count")
 
 
+def salary_distribution_by_level(clean: DataFrame) -> DataFrame:
+    """Five-bin salary histogram per (pay unit, experience level), each with its own edges.
+
+    Postings without a level are left out; the per-unit histogram covers them.
+    """
+    return equal_width_histogram(
+        _with_salary(clean), "salary_estimate", ["salary_unit", "experience_level"], 5, "Salary_Range", "Count"
+    )
+
+
 def salary_by_skill(clean: DataFrame) -> DataFrame:
     """salary_unit, Skill, postings, median_salary and mean_salary."""
     rows = _with_salary(clean).where(F.col("skills").isNotNull())

@@ -24,7 +24,8 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.clean_products(listings(spark, tables_dir))
+    """The cleaned products, materialised once, since reports read them several times."""
+    return materialize(P.clean_products(listings(spark, tables_dir)))
 
 
 def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,4 +142,4 @@ def product_report(spark, tables_dir):
     """Every product report section in one long table (section, row, field, value)."""
     from kempt.plans.report_tables import long_report
 
-    return long_report(P.product_report(materialize(cleaned(spark, tables_dir))))
+    return long_report(P.product_report(cleaned(spark, tables_dir)))
