@@ -1,10 +1,13 @@
 """Grouped descriptive statistics with exact, spill-safe quantiles.
 
 Exact quantiles are computed from per-value counts: rows are first aggregated to one row per
-(group, value) with map-side combining, then each group's distinct values are ranked by a
-sorted window.  No group's raw rows are ever held in memory at once, and the sort spills, so a
-group holding a third of all rows is no special case.  Quantiles interpolate linearly at
-position (n - 1) * q of the sorted values, as pandas and numpy do by default.
+(group, value) with map-side combining.  A group's distinct values are then split into
+order-preserving value bands (about 1.1 % of relative width each, fixed by the value alone, so
+no extra pass is needed to find them).  Each band is ranked by its own sorted window, and a
+band's offset inside its group comes from a prefix sum over band totals, which are at most a
+few thousand per group.  No task ever sorts a whole group, so a group holding a third of all
+rows, or one with billions of distinct values, is no special case.  Quantiles interpolate
+linearly at position (n - 1) * q of the sorted values, as pandas and numpy do by default.
 """
 
 from __future__ import annotations
@@ -21,6 +24,36 @@ def _names(keys: Sequence[str] | str | None) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+# Bands per doubling of the value: 64 gives bands about 1.1 % wide.
+BANDS_PER_OCTAVE = 64
+# Added to the band number of a finite non-zero value so that it is positive before the sign is
+# applied; finite bands then lie strictly between -200,000 and 200,000.
+_BAND_OFFSET = 100_000
+# Bands of the values beyond the finite ones, in Spark's sort order: -inf, +inf, NaN.
+_BAND_NEG_INF, _BAND_POS_INF, _BAND_NAN = -1_000_000, 1_000_000, 2_000_000
+
+
+def value_band(v: Column) -> Column:
+    """An order-preserving band number (a long) of a double: ``a <= b`` implies ``band(a) <= band(b)``.
+
+    Positive values map to ``floor(log2(v) * 64) + 100000``, negative values to the negated band
+    of their magnitude and zero to 0.  Infinities and NaN (which Spark sorts last) get bands
+    beyond all finite ones.  Being an integer, the band needs no floating-point normalisation, so
+    data partitioned by it stays partitioned for later steps keyed on it.
+    """
+    d = v.cast("double")
+    mag = F.floor(F.log2(F.abs(d)) * F.lit(float(BANDS_PER_OCTAVE))) + F.lit(_BAND_OFFSET)
+    return (
+        F.when(F.isnan(d), F.lit(_BAND_NAN))
+        .when(d == F.lit(float("inf")), F.lit(_BAND_POS_INF))
+        .when(d == F.lit(float("-inf")), F.lit(_BAND_NEG_INF))
+        .when(d == 0, F.lit(0))
+        .when(d > 0, mag)
+        .otherwise(-mag)
+        .cast("long")
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -32,14 +65,29 @@ def exact_quantiles(
     keys = _names(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value)
-    counted = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
-    by_value = Window.partitionBy(*keys).orderBy(value)
-    ranked = counted.select(
-        *keys,
-        value,
-        "_k",
-        F.sum("_k").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_k").over(Window.partitionBy(*keys)).alias("_n"),
+    counted = (
+        df.where(v.isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_k"))
+        .withColumn("_band", value_band(v))
+    )
+    band = [*keys, "_band"]
+    in_band = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = counted.select(*band, value, "_k", F.sum("_k").over(in_band).alias("_upto_in_band"))
+    # Band totals (the last running count of each band, read from the bands as they are already
+    # partitioned) and their running offsets within the group: a bounded number of rows per group.
+    totals = local.groupBy(*band).agg(F.max("_upto_in_band").alias("_bk"))
+    before = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    renamed = [f"_o{i}" for i in range(len(band))]
+    offsets = totals.select(
+        *[F.col(c).alias(r) for c, r in zip(band, renamed)],
+        (F.sum("_bk").over(before) - F.col("_bk")).alias("_before"),
+        F.sum("_bk").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    # Null group keys form a group of their own, so the keys are matched null-safely.
+    same_band = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(band, renamed)]
+    ranked = local.join(offsets, same_band).select(
+        *keys, value, "_k", (F.col("_before") + F.col("_upto_in_band")).alias("_upto"), "_n"
     )
 
     def at_rank(r: Column) -> Column:

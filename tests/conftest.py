@@ -46,6 +46,8 @@ def close(a, b, rel=1e-9):
             return a is None and b is None
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
+        if a == b:
+            return True
         return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
     return a == b
 

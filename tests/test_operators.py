@@ -1,5 +1,8 @@
 """Operators on small rows built here, checked against hand-derived values and simple forms."""
 
+import math
+import random
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from kempt.operators.profiling import duplicate_row_count, missing_by_column, nu
 from kempt.operators.reporting import equal_width_histogram
 from kempt.operators.stats import exact_quantiles
 from kempt.plans.products import discount_percentage
-from tests.conftest import rows_equal
+from tests.conftest import close, rows_equal
 
 
 def test_dedup_keeps_first_priced_row(spark):
@@ -90,6 +93,38 @@ def test_exact_quantiles_match_pandas_rule(spark):
     assert got == {("a", 1.0), ("b", 5.0), (None, 3.0)}
 
 
+def _pandas_rule_quantile(values, q):
+    """Linear interpolation at (n - 1) * q over the values sorted with NaN last, as Spark sorts."""
+    vals = sorted(values, key=lambda t: (math.isnan(t), t))
+    pos = (len(vals) - 1) * q
+    lo, hi, fr = vals[math.floor(pos)], vals[math.ceil(pos)], pos - math.floor(pos)
+    return lo if fr == 0 else lo + (hi - lo) * fr
+
+
+def test_exact_quantiles_brute_force_odd_values(spark):
+    rng = random.Random(7)
+    odd = [0.0, -0.0, 1e-300, -1e300, 1e300, float("inf"), float("-inf"), float("nan"), None, 1234.5, 1234.51]
+    rows = []
+    for _ in range(3000):
+        g = rng.choice(["a", "a", "a", "b", None])
+        x = rng.choice([rng.gauss(0, 100), float(rng.randint(-5, 5)), *odd])
+        rows.append((g, x))
+    # One group holding most rows, with values packed into one narrow band, checks the band split.
+    rows += [("a", 1000.0 + i / 100) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    out = {r["g"]: r for r in exact_quantiles(df, "x", probs, "g").collect()}
+    for g in ["a", "b", None]:
+        vals = [x for k, x in rows if k == g and x is not None]
+        assert out[g]["n"] == len(vals)
+        for i, q in enumerate(probs):
+            assert close(out[g][f"q{i}"], _pandas_rule_quantile(vals, q)), (g, q)
+    everything = [x for _, x in rows if x is not None]
+    r = exact_quantiles(df, "x", probs).collect()[0]
+    for i, q in enumerate(probs):
+        assert close(r[f"q{i}"], _pandas_rule_quantile(everything, q)), q
+
+
 def test_numeric_stats_single_value_std_null(spark):
     df = spark.createDataFrame([(1, 5.0)], "row_id long, x double")
     r = numeric_stats(df).collect()[0]
