@@ -36,6 +36,11 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(J.clean_jobs(postings(spark, tables_dir), materialize=materialize))
 
 
+def posting_dedup(spark, tables_dir):
+    """Raw postings with exact re-scrapes collapsed to their first copy, with the copy count."""
+    return J.posting_dedup(postings(spark, tables_dir))
+
+
 def drop_index_column(spark, tables_dir):
     return J.drop_index_column(postings(spark, tables_dir))
 

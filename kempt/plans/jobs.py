@@ -62,6 +62,23 @@ def drop_blank_company(df: DataFrame) -> DataFrame:
     return out.where(F.col("company") != "")
 
 
+def posting_dedup(df: DataFrame, order_by: str = "row_id", ignore: Sequence[str] = ("_c0",)) -> DataFrame:
+    """Exact re-scrapes collapsed: one row per distinct raw posting, with its number of copies.
+
+    Two rows are copies when every column except ``order_by`` and ``ignore`` (the exported
+    index) is equal, NULLs included.  The kept row takes the smallest ``order_by`` (the first
+    copy in file order); ``copies`` counts the rows it stands for.  One aggregation over all
+    compared columns with map-side combining, so a posting scraped a million times is reduced
+    inside each task before the shuffle.
+    """
+    skip = {order_by, *ignore}
+    compared = [c for c in df.columns if c not in skip]
+    collapsed = df.groupBy(*compared).agg(
+        F.min(order_by).alias(order_by), F.count(F.lit(1)).alias("copies")
+    )
+    return collapsed.select(order_by, *compared, "copies")
+
+
 def parse_description(df: DataFrame, text: str = "job_description") -> DataFrame:
     """Add skills, experience_level, job_type and benefits; a NULL or empty text gives four NULLs."""
     tagged = with_tags(df, text, {"skills": SKILL_RULES, "job_type": JOB_TYPE_RULES, "benefits": BENEFIT_RULES})

@@ -77,6 +77,11 @@ def dedup_keep_first(spark, tables_dir):
     return _dedup(listings(spark, tables_dir), "name", "row_id")
 
 
+def listing_price_changes(spark, tables_dir):
+    """Names relisted at other prices, with first and last price in file order."""
+    return P.listing_price_changes(listings(spark, tables_dir))
+
+
 def clean_products(spark, tables_dir):
     """The cleaned product table."""
     return cleaned(spark, tables_dir).select("row_id", *P.CLEAN_COLUMNS)

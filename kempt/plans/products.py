@@ -96,6 +96,33 @@ def clean_products(df: DataFrame, order_by: Sequence[str] | str = ORDER) -> Data
     return dedup_keep_first(clean_listing_rows(df), "name", order_by)
 
 
+def listing_price_changes(df: DataFrame, order_by: Sequence[str] | str = ORDER) -> DataFrame:
+    """Products relisted at another price: one row per exact name with more than one actual price.
+
+    Columns: name, listings (priced rows of the name), distinct_prices, first_price and
+    last_price (the actual price of its first and last priced row in file order) and
+    change_pct, (last - first) / first * 100 rounded half-even to 2 decimals (NULL when the
+    first price is 0).  Rows without a name are no product identity and are left out.
+
+    It works on the cleaned rows before deduplication, which would keep only the first
+    listing.  One aggregation keyed by name, combined map-side, so a name relisted in a third
+    of all rows is reduced before the shuffle.
+    """
+    order = F.struct(*[F.col(c) for c in _order_cols(order_by)])
+    rows = clean_listing_rows(df).where(F.col("name").isNotNull())
+    per_name = rows.groupBy("name").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("actual_price").alias("distinct_prices"),
+        F.min_by("actual_price", order).alias("first_price"),
+        F.max_by("actual_price", order).alias("last_price"),
+    )
+    first, last = F.col("first_price"), F.col("last_price")
+    change = F.when(first != 0, F.rint((last - first) / first * F.lit(10_000.0)) / 100.0)
+    return per_name.where(F.col("distinct_prices") > 1).select(
+        "name", "listings", "distinct_prices", "first_price", "last_price", change.alias("change_pct")
+    )
+
+
 # ---------------------------------------------------------------- reports over clean_products
 
 
