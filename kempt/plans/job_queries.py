@@ -41,6 +41,11 @@ def posting_dedup(spark, tables_dir):
     return J.posting_dedup(postings(spark, tables_dir))
 
 
+def company_profile(spark, tables_dir):
+    """One row per cleaned employer: postings, filled attributes, median pay per unit, top skills."""
+    return J.company_profile(cleaned(spark, tables_dir))
+
+
 def drop_index_column(spark, tables_dir):
     return J.drop_index_column(postings(spark, tables_dir))
 

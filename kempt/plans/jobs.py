@@ -22,6 +22,7 @@ from kempt.operators.reporting import (
     exploded_counts,
     metric_rows,
     ranked_top,
+    ranked_top_per_group,
     value_counts,
 )
 from kempt.operators.stats import describe_stats, exact_quantiles
@@ -249,6 +250,44 @@ def salary_by_skill(clean: DataFrame) -> DataFrame:
     return means.join(med, keys).select(*keys, "postings", "median_salary", "mean_salary")
 
 
+COMPANY_FIELDS = ["company_size", "company_type", "company_sector", "company_industry"]
+
+
+def company_profile(clean: DataFrame, order_by: Sequence[str] | str = ORDER, top_k: int = 3) -> DataFrame:
+    """One row per cleaned employer: what it is and what it pays and asks for.
+
+    Columns: company, postings, the filled size, type, sector and industry of its first posting
+    in file order, median_salary_per_year and median_salary_per_hour (exact medians of its
+    salaries per pay unit, NULL without data) and top_skills (its ``top_k`` most requested
+    skills, most postings first and ties by name, joined with ", "; NULL when none).
+
+    Three aggregations keyed by company (combined map-side; quantiles split into value bands;
+    the skill ranking keeps at most ``top_k`` rows per company before the shuffle), joined on
+    the company.
+    """
+    order = F.struct(*[F.col(c) for c in ([order_by] if isinstance(order_by, str) else order_by)])
+    base = clean.groupBy("company").agg(
+        F.count(F.lit(1)).alias("postings"),
+        *[F.min_by(c, order).alias(c) for c in COMPANY_FIELDS],
+    )
+    units = {"per year": "median_salary_per_year", "per hour": "median_salary_per_hour"}
+    med = exact_quantiles(_with_salary(clean), "salary_estimate", [0.5], ["company", "salary_unit"], ["m"])
+    pay = med.groupBy("company").agg(
+        *[F.max(F.when(F.col("salary_unit") == unit, F.col("m"))).alias(name) for unit, name in units.items()]
+    )
+    counts = exploded_counts(clean, "skills", "Skill", "Count", by="company")
+    top = ranked_top_per_group(counts, "company", [F.desc("Count"), F.col("Skill")], top_k)
+    skills = top.groupBy("company").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "Skill"))), lambda x: x["Skill"]), ", ")
+        .alias("top_skills")
+    )
+    return (
+        base.join(pay, "company", "left")
+        .join(skills, "company", "left")
+        .select("company", "postings", *COMPANY_FIELDS, *units.values(), "top_skills")
+    )
+
+
 def salary_by_sector(clean: DataFrame) -> DataFrame:
     """Per (company_sector, salary_unit): postings, median, mean, min and max salary."""
     rows = _with_salary(clean)
