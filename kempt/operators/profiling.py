@@ -146,7 +146,7 @@ def basic_info(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFra
     n_cols = len(cols)
     totals = df.agg(F.count(F.lit(1)).alias("rows"), missing_cells(df, exclude).alias("missing"))
     dups = duplicate_row_count(df, exclude)
-    joined = totals.crossJoin(dups)
+    joined = totals.select("*", dups.select("duplicates").scalar().alias("duplicates"))
     joined = joined.select(
         "rows", "missing", "duplicates",
         F.bround(F.col("rows") * F.lit(n_cols * 8) / F.lit(1024.0), 2).alias("memory_kb"),

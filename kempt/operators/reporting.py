@@ -125,11 +125,13 @@ def equal_width_histogram(
     edge_exprs[0] = F.when(F.col("_same"), edge_exprs[0]).otherwise(edge_exprs[0] - (F.col("_hi") - F.col("_lo")) * 0.001)
     edge_table = bounds.select(*keys, F.array(*edge_exprs).alias("_edges"))
     edge_table = edge_table.select(*keys, "_edges", _interval_labels(F.col("_edges"), bins).alias("_labels"))
-    # one row per group, so broadcasting it is bounded by the number of groups; without
-    # groups it is a single row.
-    small = F.broadcast(edge_table) if not keys else edge_table
+    # One row per group, joined on the group keys (the runtime planner broadcasts it when it is
+    # small); without groups the single row of edges enters as a scalar subquery.
     assigned = vals.select(*keys, v.cast("double").alias("_x"))
-    assigned = assigned.join(small, keys, "inner") if keys else assigned.crossJoin(small)
+    if keys:
+        assigned = assigned.join(edge_table.select(*keys, "_edges"), keys, "inner")
+    else:
+        assigned = assigned.select("*", edge_table.select("_edges").scalar().alias("_edges"))
     bin_no = F.lit(1)
     for i in range(1, bins):
         bin_no = bin_no + (F.col("_x") > F.col("_edges")[i]).cast("int")

@@ -125,7 +125,12 @@ def describe_stats(
         F.max(v).alias("max"),
     )
     quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], keys, quantile_names).drop("n")
-    joined = moments.join(quart, keys, "inner") if keys else moments.crossJoin(F.broadcast(quart))
+    if keys:
+        joined = moments.join(quart, keys, "inner")
+    else:
+        # One row each: the quartiles enter as one scalar subquery (a struct), not as a join.
+        q = quart.select(F.struct(*quantile_names).alias("_q")).scalar()
+        joined = moments.select("*", *[q[n].alias(n) for n in quantile_names])
     return joined.select(*keys, "count", "mean", "std", "min", *quantile_names, "max")
 
 

@@ -175,7 +175,7 @@ def company_summary(clean: DataFrame) -> DataFrame:
         F.max("company_founded").alias("latest"),
     )
     med = exact_quantiles(clean.select("company_rating"), "company_rating", [0.5], None, ["median_rating"])
-    joined = sums.join(F.broadcast(med.select("median_rating")), how="left")
+    joined = sums.select("*", med.select("median_rating").scalar().alias("median_rating"))
     return metric_rows(
         joined,
         [

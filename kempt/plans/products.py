@@ -135,8 +135,8 @@ def product_summary(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum("potential_loss_from_discount"), F.lit(0.0)).alias("loss"),
     )
     med = exact_quantiles(clean.select("actual_price"), "actual_price", [0.5], None, ["median_price"])
-    # One row each; an empty input has no median row, so the median is left-joined as NULL.
-    joined = sums.join(F.broadcast(med.select("median_price")), how="left")
+    # One row each; the median enters as a scalar subquery, NULL when the input has no prices.
+    joined = sums.select("*", med.select("median_price").scalar().alias("median_price"))
     return metric_rows(
         joined,
         [
