@@ -4,8 +4,9 @@ Exact quantiles are computed from per-value counts: rows are first aggregated to
 (group, value) with map-side combining.  A group's distinct values are then split into
 order-preserving value bands (about 1.1 % of relative width each, fixed by the value alone, so
 no extra pass is needed to find them).  Each band is ranked by its own sorted window, and a
-band's offset inside its group comes from a prefix sum over band totals, which are at most a
-few thousand per group.  No task ever sorts a whole group, so a group holding a third of all
+band's offset inside its group comes from a prefix sum over band totals: 64 bands per doubling
+of the value, so about 2,000 for values spanning 1 to 1e9 and under 300,000 across the whole
+range of doubles, whatever the number of rows.  No task ever sorts a whole group, so a group holding a third of all
 rows, or one with billions of distinct values, is no special case.  Quantiles interpolate
 linearly at position (n - 1) * q of the sorted values, as pandas and numpy do by default.
 """
@@ -75,7 +76,7 @@ def exact_quantiles(
     in_band = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = counted.select(*band, value, "_k", F.sum("_k").over(in_band).alias("_upto_in_band"))
     # Band totals (the last running count of each band, read from the bands as they are already
-    # partitioned) and their running offsets within the group: a bounded number of rows per group.
+    # partitioned) and their running offsets within the group: at most one row per band.
     totals = local.groupBy(*band).agg(F.max("_upto_in_band").alias("_bk"))
     before = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     renamed = [f"_o{i}" for i in range(len(band))]
