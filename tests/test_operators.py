@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kempt.operators.cleaning import dedup_keep_first, fill_within_group, impute_group_median
 from kempt.operators.profiling import duplicate_row_count, missing_by_column, numeric_stats, profile_describe
 from kempt.operators.reporting import equal_width_histogram
-from kempt.operators.stats import exact_quantiles
+from kempt.operators.stats import exact_quantiles, value_band
 from kempt.plans.products import discount_percentage
 from tests.conftest import close, rows_equal
 
@@ -175,3 +175,19 @@ def test_missing_and_describe(spark):
     assert {tuple(r) for r in missing_by_column(df).collect()} == {("a", 0), ("b", 4)}
     got = {r.column: tuple(r)[1:] for r in profile_describe(df).collect()}
     assert got == {"a": (4, 3, "x", 2), "b": (0, 0, None, None)}
+
+
+def test_value_band_preserves_order(spark):
+    rng = random.Random(11)
+    values = [0.0, -0.0, 5e-324, -5e-324, 1.7976931348623157e308, -1.7976931348623157e308,
+              float("inf"), float("-inf"), float("nan")]
+    for e in range(-1074, 1024, 7):
+        p = 2.0 ** e
+        values += [p, math.nextafter(p, 0.0), math.nextafter(p, math.inf), -p, -math.nextafter(p, 0.0)]
+    values += [rng.uniform(-1e6, 1e6) for _ in range(2000)]
+    values += [math.ldexp(rng.random(), rng.randint(-1070, 1020)) * rng.choice([-1, 1]) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", value_band(F.col("x")).alias("b")).orderBy("x").collect()
+    bands = [r.b for r in rows]
+    assert all(b is not None for b in bands)
+    assert bands == sorted(bands)
