@@ -107,7 +107,9 @@ def equal_width_histogram(
     1 + #(inner edges strictly below it).  Output: group keys, bin, lower, upper, label, count.
 
     Only the per-group bounds (one row per group) travel to the rows; the counts are one
-    aggregation on (group, bin), combined map-side.
+    aggregation on (group, bin), combined map-side.  The bounds join on the group keys, which the
+    runtime planner turns into a broadcast when the bounds are small (a few groups) and splits
+    into several tasks when one group holds a large share of the rows.
     """
     keys = _names(group)
     v = F.col(value)
