@@ -59,14 +59,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes of words that end at ASCII white space, and of words of letters, digits and all of non-ASCII.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
+ALPHANUMERIC = np.array([chr(i).isalnum() or i > 127 for i in range(256)])
 
 
-def word_hashes(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words (runs without ASCII white space, A-Z lower-cased) of all texts end to
-    end, and the index of each text's first word."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, off: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words (runs of ``word_bytes``, A-Z lower-cased) of all texts end to end, and
+    the index of each text's first word."""
+    inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[off] = True
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
