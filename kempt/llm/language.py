@@ -141,35 +141,55 @@ def fit(labelled: DataFrame) -> Trees | None:
     return grow(languages, strings, counts)
 
 
+def predict(texts: pa.Array, trees: Trees | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, its probability among the learned ones and its code length in nats a byte."""
+    lang, score, rate = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+    for row, data, off in chunks(texts) if trees else ():
+        full = np.flatnonzero(np.diff(off))
+        if not len(full):
+            continue
+        cost = np.add.reduceat(trees.cost(byte_strings(data, off)), off[:-1][full], axis=0, dtype=np.float64)
+        latin = np.add.reduceat((_LOWER[data] >= 97) & (_LOWER[data] <= 122), off[:-1][full], dtype=np.int64)
+        for i, c, letters in zip(full, cost, latin, strict=True):
+            if letters or any(x.isalpha() for x in texts[row + int(i)].as_py()):
+                best = int(c.argmin())
+                lang[row + i] = trees.languages[best]
+                score[row + i] = 1 / np.exp(np.maximum(c[best] - c, -700)).sum()
+                rate[row + i] = c[best] / (off[i + 1] - off[i])
+    return lang, score, rate
+
+
 def identify(docs: DataFrame, trees: Trees | None) -> DataFrame:
-    """The language of every text: doc_id, lang_pred, score (probability of that language among
-    the learned ones) and nats_per_byte (its code length).
+    """The language of every text: doc_id, lang_pred, score (0 to 1) and nats_per_byte.
 
-    A null text or one without any letter is ``und`` with score 0, as is every text if nothing was learned.
-    Every row of ``docs`` gives a row; ties go to the first language by name.
+    A null text or one without any letter is ``und`` with score 0, as is every text if nothing was
+    learned.  Every row of ``docs`` gives a row; ties go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            lang, score, rate = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
-            for row, data, off in chunks(texts) if trees else ():
-                full = np.flatnonzero(np.diff(off))
-                if not len(full):
-                    continue
-                cost = np.add.reduceat(trees.cost(byte_strings(data, off)), off[:-1][full], axis=0, dtype=np.float64)
-                latin = np.add.reduceat((_LOWER[data] >= 97) & (_LOWER[data] <= 122), off[:-1][full], dtype=np.int64)
-                for i, c, letters in zip(full, cost, latin, strict=True):
-                    if letters or any(x.isalpha() for x in texts[row + int(i)].as_py()):
-                        best = int(c.argmin())
-                        lang[row + i] = trees.languages[best]
-                        score[row + i] = 1 / np.exp(np.maximum(c[best] - c, -700)).sum()
-                        rate[row + i] = c[best] / (off[i + 1] - off[i])
+            lang, score, rate = predict(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(rate)], ["doc_id", "lang_pred", "score", "nats_per_byte"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, nats_per_byte double")
+    return docs.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double, nats_per_byte double")
+
+
+def in_learned_languages(docs: DataFrame, trees: Trees | None) -> DataFrame:
+    """Rows of ``docs`` whose text some learned language codes in fewer bits than its plain bytes.
+
+    Null texts, texts without letters and noise go.  If nothing was learned, all rows stay.
+    """
+    if trees is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, _, rate = predict(batch.column(batch.schema.get_field_index("text")), shared.value)
+            yield batch.filter(pa.array([x != UNDETERMINED and r < np.log(256) for x, r in zip(lang, rate, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from kempt.llm.blocks import search, usable
 
-TABLES = 6
-LINES = 6
+TABLES = 3
+LINES = 5
 #: Slots on either side of the middle of a line.
 SLOTS = 15
-#: Chance to visit the bucket of a neighbour as far off as the k-th one in at least one table.
-RECALL = 0.95
+#: Wanted chance that some table visits the bucket of a neighbour as far off as the k-th found so far.
+#: The true neighbours are nearer, so more of them are found.
+RECALL = 0.8
 _STEPS = np.linspace(-6, 6, 4097)
 _NORMAL = np.array([0.5 * (1 + math.erf(x / math.sqrt(2))) for x in _STEPS])
 
@@ -63,9 +64,14 @@ def _nearest(k: int):
                 seen[order[np.repeat(take, size)]] = True
                 if not reach:
                     near = np.flatnonzero(seen)
-                    square = ((vectors[near] - q) ** 2).sum(1)
-                    reach = float(np.sqrt(np.partition(square, min(k, len(near) - 1))[min(k, len(near) - 1)])) or 1e-9
+                    square = norms[near] - 2 * (vectors[near] @ q) + q @ q
+                    last = min(k, len(near) - 1)
+                    reach = float(np.sqrt(max(np.partition(square, last)[last], 1e-18)))
             near = np.flatnonzero(seen & (ids != query_ids[i]))
+            if len(near) > k:  # rounded distances leave out all but the first and their near ties
+                square = norms[near] - 2 * (vectors[near] @ q) + q @ q
+                last = np.partition(square, k - 1)[k - 1]
+                near = near[square <= last + 1e-9 * (abs(last) + norms[near] + q @ q)]
             distance = np.sqrt(((vectors[near] - q) ** 2).sum(1))
             first = np.lexsort((ids[near], distance))[:k]
             out[0].append(np.full(len(first), query_ids[i]))
