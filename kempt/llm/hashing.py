@@ -57,6 +57,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=total[1:])
+    return mix((total[size:] - total[:-size]) * powers(_BASE_INVERSE, len(data) - size + 1))
+
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes of words that end at ASCII white space, and of words of letters, digits and all of non-ASCII.

@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kempt.llm.hashing import U64, chunks, mix, powers, span_hashes, utf8, _BASE, _BASE_INVERSE, _VALUES
+from kempt.llm.hashing import U64, chunks, gram_hashes, span_hashes, utf8
 from kempt.llm.packed import joined, pack_sorted, range_bounds, ranges, unpack_sorted
 from kempt.llm.suffixes import share_prefix, suffix_array, words_at
 
 PASSAGE = 50
 ANCHOR = 20
+#: Bytes of text sorted at once.
+SORTED_BYTES = 1 << 19
 _REACH = PASSAGE - ANCHOR  # bytes of a passage that may stand before its anchor
 _DEALT = "part int, docs binary, keys binary, starts binary, sizes binary, texts binary"
 _NAMES = ["part", "docs", "keys", "starts", "sizes", "texts"]
@@ -49,9 +51,7 @@ def anchors(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all passages of the texts, in order."""
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=total[1:])
-    value = mix((total[ANCHOR:] - total[:-ANCHOR]) * powers(_BASE_INVERSE, len(data) - ANCHOR + 1)) | U64(1)
+    value = gram_hashes(data, ANCHOR) | U64(1)
     least = _slide(value, np.minimum)  # of each passage
     inside = np.ones(len(least) + 1, np.int64)
     for end in off[1:-1]:
@@ -73,7 +73,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[p
     spread = 0
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
-        for row, data, off in chunks(batch.column("text"), 1 << 21):
+        for row, data, off in chunks(batch.column("text")):
             at, value = anchors(data, off)
             doc = ids[row + np.searchsorted(off, at, "right") - 1]
             order = np.lexsort((doc, value))
@@ -152,7 +152,7 @@ def _contexts(docs: pa.Table, found: pa.Table, n_ranges: int) -> pa.Table:
                 rows = keep[a:b][np.argsort(doc[keep[a:b]], kind="stable")]
                 size = end[rows] - start[rows]
                 spot = np.repeat(start[rows] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-                out.append((part, pack_sorted(doc[rows]), None, (start - begin)[rows].astype("u4").tobytes(), size.astype("u1").tobytes(), data[spot].tobytes()))
+                out.append((part, pack_sorted(doc[rows]), value[rows].astype("u4").tobytes(), (start - begin)[rows].astype("u4").tobytes(), size.astype("u1").tobytes(), data[spot].tobytes()))
     return pa.Table.from_batches([_rows(out)]) if out else none
 
 
@@ -163,58 +163,66 @@ def _runs(mark: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(mark & ~before), np.flatnonzero(mark & ~after)
 
 
+def _marks(doc: np.ndarray, begin: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, first byte and length of what smaller documents have too.  The texts are ``size``
+    bytes of ``data`` from ``start`` on, and stand at ``begin`` in their documents."""
+    whole = span_hashes(data, start, start + size)
+    order = np.lexsort((doc, whole))
+    first = np.append(True, whole[order][1:] != whole[order][:-1])
+    least = doc[order][first][np.cumsum(first) - 1]
+    copies = order[doc[order] > least]
+    yield doc[copies], begin[copies], size[copies]
+    # the smallest document of each text; the same text again in that document shares its fate
+    own = order[doc[order] == least]
+    head = np.cumsum(first)[doc[order] == least] - 1
+    one = order[first]
+    size, owner_doc = size[one], doc[one]
+    length = size + 8  # zeros part the texts
+    at = np.cumsum(length) - length
+    text = np.zeros(int(length.sum()), np.uint8)
+    inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    text[inner + np.repeat(at, size)] = data[inner + np.repeat(start[one], size)]
+    words = words_at(text)
+    owner = np.repeat(np.arange(len(one)), length)
+    passage = np.arange(len(text)) - at[owner] + PASSAGE <= size[owner]
+    ranked = suffix_array(text, PASSAGE, words)
+    ranked = ranked[passage[ranked]]
+    if not len(ranked):
+        return
+    new = np.append(True, ~share_prefix(words, ranked[:-1], ranked[1:], PASSAGE))
+    smallest = np.minimum.reduceat(owner_doc[owner[ranked]], np.flatnonzero(new))[np.cumsum(new) - 1]
+    covered = np.zeros(len(text), bool)
+    covered[ranked] = smallest < owner_doc[owner[ranked]]
+    low, high = _runs(covered, owner)
+    per = np.searchsorted(owner[low], np.arange(len(one) + 1))
+    count = np.diff(per)[head]  # runs of each member's text
+    member = np.repeat(np.arange(len(own)), count)
+    run = np.repeat(per[head] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    yield doc[own][member], begin[own][member] + low[run] - at[head[member]], high[run] - low[run] + PASSAGE
+
+
 def _repeats(rows: pa.Table, buckets: int) -> pa.Table:
-    """Marks what smaller documents have too, in the surroundings of one range of anchors."""
+    """Marks of one range of anchors, from a bounded stretch of text at a time."""
     with_text = rows["texts"].is_valid()
     known, rows = rows.filter(pa.compute.invert(with_text)), rows.filter(with_text)
     read = lambda t, name, kind: joined(t[name], lambda x: np.frombuffer(x, kind).astype(np.int64))
-    docs, begins, sizes = [], [], []
+    found = [(np.zeros(0, np.int64),) * 3]
     if len(known):
-        docs.append(joined(known["docs"], unpack_sorted))
-        begins.append(read(known, "starts", "u4"))
-        sizes.append(read(known, "sizes", "u1"))
+        found.append((joined(known["docs"], unpack_sorted), read(known, "starts", "u4"), read(known, "sizes", "u1")))
     if len(rows):
         doc, begin, size = joined(rows["docs"], unpack_sorted), read(rows, "starts", "u4"), read(rows, "sizes", "u1")
-        data = joined(rows["texts"], lambda x: np.frombuffer(x, np.uint8))
-        start = np.cumsum(size) - size
-        whole = span_hashes(data, start, start + size)
-        order = np.lexsort((doc, whole))
-        first = np.append(True, whole[order][1:] != whole[order][:-1])
-        least = doc[order][first][np.cumsum(first) - 1]
-        copies = order[doc[order] > least]
-        docs.append(doc[copies])
-        begins.append(begin[copies])
-        sizes.append(size[copies])
-        # the smallest document of each text; the same text again in that document shares its fate
-        own = order[doc[order] == least]
-        head = np.cumsum(first)[doc[order] == least] - 1
-        one = order[first]
-        length = size[one] + 8  # zeros part the texts
-        at = np.cumsum(length) - length
-        text = np.zeros(int(length.sum()), np.uint8)
-        inner = np.repeat(at - (np.cumsum(size[one]) - size[one]), size[one]) + np.arange(size[one].sum())
-        text[inner] = data[np.repeat(start[one] - (np.cumsum(size[one]) - size[one]), size[one]) + np.arange(size[one].sum())]
-        words = words_at(text)
-        owner = np.repeat(np.arange(len(one)), length)
-        passage = np.arange(len(text)) - at[owner] + PASSAGE <= size[one][owner]
-        ranked = suffix_array(text, PASSAGE, words)
-        ranked = ranked[passage[ranked]]
-        if len(ranked):
-            new = np.append(True, ~share_prefix(words, ranked[:-1], ranked[1:], PASSAGE))
-            begin_of = np.flatnonzero(new)
-            smallest = np.minimum.reduceat(doc[one][owner[ranked]], begin_of)[np.cumsum(new) - 1]
-            covered = np.zeros(len(text), bool)
-            covered[ranked] = smallest < doc[one][owner[ranked]]
-            low, high = _runs(covered, owner)
-            per = np.searchsorted(owner[low], np.arange(len(one) + 1))
-            count = np.diff(per)[head]  # runs of each member's text
-            member = np.repeat(np.arange(len(own)), count)
-            run = np.repeat(per[head] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            docs.append(doc[own][member])
-            begins.append(begin[own][member] + low[run] - at[head[member]])
-            sizes.append(high[run] - low[run] + PASSAGE)
-    join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-    return _by_bucket(join(docs), buckets, starts=join(begins).astype("u4"), sizes=join(sizes).astype("u1"))
+        data, start = joined(rows["texts"], lambda x: np.frombuffer(x, np.uint8)), np.cumsum(size) - size
+        parts = -(-len(data) // SORTED_BYTES)
+        part = read(rows, "keys", "u4") % parts  # texts with the same anchor stay together
+        for i in range(parts):
+            own = np.flatnonzero(part == i)
+            if len(own):
+                length = size[own]
+                begins = np.cumsum(length) - length
+                spot = np.repeat(start[own] - begins, length) + np.arange(length.sum())
+                found += _marks(doc[own], begin[own], begins, length, data[spot])
+    doc, begin, size = (np.concatenate(x) for x in zip(*found, strict=True))
+    return _by_bucket(doc, buckets, starts=begin.astype("u4"), sizes=size.astype("u1"))
 
 
 def _cut(docs: pa.Table, marks: pa.Table, with_text: bool) -> pa.Table:
