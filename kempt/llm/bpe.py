@@ -25,9 +25,9 @@ from kempt.llm.lexicon import Lexicon, compile_lexicon
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words in the lexicon.
-WORDS = 60_000
+WORDS = 150_000
 #: Characters of text whose words are looked up at once.
-BATCH = 4_000_000
+BATCH = 8_000_000
 
 
 class WordPieces:
