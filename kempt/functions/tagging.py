@@ -38,8 +38,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _fold(c: Column) -> Column:
-    """Case-fold for comparing case-insensitive matches (``lower(upper(x))`` also folds ``ſ``, ``K``)."""
-    return F.lower(F.upper(c))
+    """Case-fold for comparing case-insensitive matches (``lower(upper(x))`` also folds ``ſ``, ``K``;
+    ``İ`` would become two characters)."""
+    return F.lower(F.upper(F.translate(c, "İ", "i")))
 
 
 def _is_literal(pattern: str) -> bool:

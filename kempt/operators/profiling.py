@@ -125,7 +125,8 @@ def numeric_stats(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, approxi
     """Column, count, mean, std, min, p25, p50, p75, max for every numeric column.
 
     The numeric columns are unpivoted once and described per column in a single grouped pass;
-    quartiles are exact (spill-safe, see ``describe_stats``) unless ``approximate``.
+    quartiles are exact (spill-safe, see ``describe_stats``) unless ``approximate``.  A column without
+    values has count 0 and NULL statistics.
     """
     cols = numeric_columns(df, exclude)
     if not cols:
@@ -134,7 +135,9 @@ def numeric_stats(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, approxi
         )
     long = unpivot_numeric(df, cols)
     stats = approx_describe_stats if approximate else describe_stats
-    return stats(long, "value", "Column")
+    found = stats(long, "value", "Column")
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "Column string")
+    return names.join(found, "Column", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
 
 
 def basic_info(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kempt.functions.dates import normalize_date as _normalize_date
 from kempt.functions.numbers import coerce_year as _coerce_year
+from kempt.functions.numbers import lenient_number
 from kempt.functions.tagging import first_match, tag_all, with_tags
 from kempt.functions.text import blank_to_null as _blank_to_null
 from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE_RULES, SKILL_RULES
@@ -36,6 +37,27 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(J.clean_jobs(postings(spark, tables_dir), materialize=materialize))
 
 
+def _tags(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+    """Only the asked-for tags of the kept postings, stored once as counting reads them twice."""
+    kept = J.drop_blank_company(_to_tag(spark, tables_dir).select("company", "job_description"))
+    tagged = with_tags(kept, "job_description", rules)
+    return tagged.withColumn("experience_level", first_match("job_description", EXPERIENCE_RULES)).select("experience_level", *rules)
+
+
+def _companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept postings with their company's rating and founding year."""
+    kept = J.drop_blank_company(postings(spark, tables_dir).select("company", "company_rating", "company_founded"))
+    return kept.select("company", lenient_number("company_rating").alias("company_rating"), _coerce_year("company_founded").alias("company_founded"))
+
+
+def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept postings' pay units and imputed salaries, without the tags and facts of a full cleaning."""
+    kept = J.drop_blank_company(_to_tag(spark, tables_dir).select("company", "job_title", "job_description", "salary_estimate"))
+    rows = J.parse_salary(kept.withColumn("experience_level", first_match("job_description", EXPERIENCE_RULES)))
+    rows = materialize(rows.select(*J.IMPUTE_KEYS, "salary_estimate", "salary_unit"))
+    return materialize(impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).select("experience_level", "salary_estimate", "salary_unit"))
+
+
 def posting_dedup(spark, tables_dir):
     """Raw postings with exact re-scrapes collapsed to their first copy, with the copy count."""
     return J.posting_dedup(postings(spark, tables_dir))
@@ -116,51 +138,51 @@ def clean_jobs(spark, tables_dir):
 
 
 def experience_distribution(spark, tables_dir):
-    return J.experience_distribution(cleaned(spark, tables_dir))
+    return J.experience_distribution(_tags(spark, tables_dir))
 
 
 def job_type_distribution(spark, tables_dir):
-    return J.job_type_distribution(cleaned(spark, tables_dir))
+    return J.job_type_distribution(materialize(_tags(spark, tables_dir, job_type=JOB_TYPE_RULES)))
 
 
 def benefits_distribution(spark, tables_dir):
-    return J.benefits_distribution(cleaned(spark, tables_dir))
+    return J.benefits_distribution(materialize(_tags(spark, tables_dir, benefits=BENEFIT_RULES)))
 
 
 def skills_by_experience(spark, tables_dir):
-    return J.skills_by_experience(cleaned(spark, tables_dir))
+    return J.skills_by_experience(materialize(_tags(spark, tables_dir, skills=SKILL_RULES)))
 
 
 def salary_stats_by_unit(spark, tables_dir):
-    return J.salary_stats_by_unit(cleaned(spark, tables_dir))
+    return J.salary_stats_by_unit(_salaries(spark, tables_dir))
 
 
 def salary_summary(spark, tables_dir):
-    return J.salary_summary(cleaned(spark, tables_dir))
+    return J.salary_summary(_salaries(spark, tables_dir))
 
 
 def company_summary(spark, tables_dir):
-    return J.company_summary(cleaned(spark, tables_dir))
+    return J.company_summary(_companies(spark, tables_dir))
 
 
 def jobs_summary(spark, tables_dir):
-    return J.jobs_summary(cleaned(spark, tables_dir))
+    return J.company_summary(_companies(spark, tables_dir)).unionByName(J.salary_summary(_salaries(spark, tables_dir)))
 
 
 def salary_distribution(spark, tables_dir):
-    return J.salary_distribution(cleaned(spark, tables_dir))
+    return J.salary_distribution(_salaries(spark, tables_dir))
 
 
 def salary_distribution_by_level(spark, tables_dir):
-    return J.salary_distribution_by_level(cleaned(spark, tables_dir))
+    return J.salary_distribution_by_level(_salaries(spark, tables_dir))
 
 
 def top_skills(spark, tables_dir):
-    return J.top_skills(cleaned(spark, tables_dir))
+    return J.top_skills(materialize(_tags(spark, tables_dir, skills=SKILL_RULES)))
 
 
 def top_companies(spark, tables_dir):
-    return J.top_companies(cleaned(spark, tables_dir))
+    return J.top_companies(_companies(spark, tables_dir))
 
 
 def salary_by_skill(spark, tables_dir):
@@ -172,11 +194,11 @@ def salary_by_sector(spark, tables_dir):
 
 
 def approx_salary_quantiles(spark, tables_dir):
-    return J.approx_salary_quantiles(cleaned(spark, tables_dir))
+    return J.approx_salary_quantiles(_salaries(spark, tables_dir))
 
 
 def data_types(spark, tables_dir):
-    return profiling.data_types(cleaned(spark, tables_dir))
+    return profiling.data_types(J.clean_jobs(postings(spark, tables_dir)))  # only the schema is read
 
 
 def profile_info(spark, tables_dir):

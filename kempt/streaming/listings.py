@@ -1,4 +1,8 @@
-"""Product listings as a stream."""
+"""Product listings as a stream.
+
+The functions that run a stream take a ``folder`` for its progress and output; called again with the same
+one, they go on where they stopped.  Without it, every run starts anew.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kempt.plans import products as P
-from kempt.session import input_key, work_path
-from kempt.streaming.runner import read_appended, read_latest, run_to_completion, stream_table
+from kempt.streaming.runner import read_appended, read_latest, run_folders, run_to_completion, stream_table
 
 
 def clean_listings_stream(stream: DataFrame) -> DataFrame:
@@ -27,17 +30,17 @@ def first_listing_per_name(stream: DataFrame, order: str = "row_id") -> DataFram
     return agg.select(F.col("_first")[order].alias(order), "name", *[F.col("_first")[c].alias(c) for c in others])
 
 
-def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_clean_listings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """product_listings read as a stream and cleaned row by row; returns the appended rows."""
-    out, ck = work_path(spark, "stream_clean_listings", input_key(tables_dir), "out"), work_path(spark, "stream_clean_listings", input_key(tables_dir), "checkpoint")
+    out, ck = run_folders(spark, "stream_clean_listings", folder)
     stream = clean_listings_stream(stream_table(spark, tables_dir, "product_listings"))
     run_to_completion(stream, out, ck)
     return read_appended(spark, out, stream.schema)
 
 
-def stream_dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_listings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """product_listings read as a stream, first listing per name kept in streaming state."""
-    out, ck = work_path(spark, "stream_dedup_listings", input_key(tables_dir), "out"), work_path(spark, "stream_dedup_listings", input_key(tables_dir), "checkpoint")
+    out, ck = run_folders(spark, "stream_dedup_listings", folder)
     raw = stream_table(spark, tables_dir, "product_listings")
     stream = first_listing_per_name(raw).select(*raw.columns)
     run_to_completion(stream, out, ck, output_mode="update")

@@ -1,4 +1,8 @@
-"""Job postings as a stream."""
+"""Job postings as a stream.
+
+The functions that run a stream take a ``folder`` for its progress and output; called again with the same
+one, they go on where they stopped.  Without it, every run starts anew.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,7 @@ from pyspark.sql import functions as F
 from kempt.functions.tagging import tag_all
 from kempt.functions.vocabulary import SKILL_RULES
 from kempt.plans import jobs as J
-from kempt.session import input_key, work_path
-from kempt.streaming.runner import read_appended, read_latest, run_to_completion, stream_table
+from kempt.streaming.runner import read_appended, read_latest, run_folders, run_to_completion, stream_table
 
 TAGGED_COLUMNS = [
     "row_id", "company", "company_rating", "job_title", *J.TAG_COLUMNS,
@@ -29,21 +32,21 @@ def skill_counts_stream(stream: DataFrame) -> DataFrame:
     return skills.groupBy("Skill").agg(F.count(F.lit(1)).alias("Count"))
 
 
-def stream_tag_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tag_postings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """job_postings read as a stream, parsed and tagged row by row; returns the appended rows.
 
     The tagging runs on each micro-batch as a batch DataFrame, so a micro-batch that arrives as
     few partitions (one small file) is first spread over the cores.
     """
-    out, ck = work_path(spark, "stream_tag_postings", input_key(tables_dir), "out"), work_path(spark, "stream_tag_postings", input_key(tables_dir), "checkpoint")
+    out, ck = run_folders(spark, "stream_tag_postings", folder)
     raw = stream_table(spark, tables_dir, "job_postings")
     run_to_completion(raw, out, ck, prepare=tag_postings_stream)
     return read_appended(spark, out, tag_postings_stream(raw).schema)
 
 
-def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_skill_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """job_postings read as a stream; the final running count per skill."""
-    out, ck = work_path(spark, "stream_skill_counts", input_key(tables_dir), "out"), work_path(spark, "stream_skill_counts", input_key(tables_dir), "checkpoint")
+    out, ck = run_folders(spark, "stream_skill_counts", folder)
     stream = skill_counts_stream(stream_table(spark, tables_dir, "job_postings"))
     run_to_completion(stream, out, ck, output_mode="update")
     return read_latest(spark, out, ["Skill"])

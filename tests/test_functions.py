@@ -117,3 +117,21 @@ def test_single_scan_tagging_equals_per_rule_scan(spark, data_root, rules):
     fast = df.select("row_id", tag_all("job_description", rules).alias("t"))
     slow = df.select("row_id", tag_all_by_scan("job_description", rules).alias("t"))
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_dotted_capital_i_keeps_its_label(spark):
+    from kempt.functions.tagging import tag_all, tag_all_by_scan
+    from kempt.functions.vocabulary import SKILL_RULES
+
+    df = spark.createDataFrame([("LİNUX and SQL",)], "t string")
+    a, b = df.select(tag_all("t", SKILL_RULES), tag_all_by_scan("t", SKILL_RULES)).first()
+    assert a == b and "Linux" in a.title()
+
+
+def test_numeric_column_without_values_has_a_row(spark):
+    from kempt.operators.profiling import numeric_stats
+
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "x double, y double")
+    rows = {r["Column"]: r for r in numeric_stats(df, exclude=()).collect()}
+    assert (rows["x"]["count"], rows["x"]["p50"]) == (2, 2.0)
+    assert (rows["y"]["count"], rows["y"]["mean"]) == (0, None)
