@@ -16,18 +16,21 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kempt.llm.hashing import chunks
 from kempt.llm.lexicon import Lexicon, compile_lexicon
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words in the lexicon.
 WORDS = 150_000
-#: Characters of text whose words are looked up at once.
-BATCH = 8_000_000
+#: Bytes of text whose words are looked up at once.
+BATCH = 16_000_000
 
 
 class WordPieces:
@@ -45,7 +48,9 @@ class WordPieces:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         whole = Tokenizer.from_file(path)
-        self.tokens = {i: t for t, i in whole.get_vocab(with_added_tokens=True).items()}
+        vocabulary = {i: t for t, i in whole.get_vocab(with_added_tokens=True).items()}
+        self.tokens = pa.array([vocabulary.get(i, "") for i in range(max(vocabulary) + 1)], pa.string())
+        self.numbers = pa.array(map(str, range(len(self.tokens))), pa.string())
         self.model = whole.model
         # bytes as the printable characters that stand for them in the vocabulary
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -54,6 +59,8 @@ class WordPieces:
 
     def split(self, text: str) -> list[str]:
         """Words of a text, and special tokens as they are."""
+        if text.isascii() and text.isalpha():
+            return [text.lower()]
         if "<|" not in text:
             return self.words(self.folded(text))
         out = []
@@ -73,6 +80,25 @@ class WordPieces:
         return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.shown))]
 
 
+def stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.DictionaryArray]]:
+    """Texts cut at blanks and line ends, which no word or special token spans.
+
+    Most stretches recur, so that only the different ones need to be split into words.  For runs of
+    whole texts of about ``BATCH`` bytes: the first row, where each text begins, and the stretches.
+    """
+    for row, _, off in chunks(texts, BATCH):
+        cut = pc.split_pattern(pc.replace_substring(texts.slice(row, len(off) - 1).fill_null(""), "\n", " "), " ")
+        begins = cut.offsets.to_numpy().astype(np.int64)
+        yield row, begins - begins[0], cut.flatten().dictionary_encode()
+
+
+def runs(values: np.ndarray, bound: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The picked runs of values end to end, and where each begins; run i is ``bound[i]`` to ``bound[i + 1]``."""
+    size = bound[pick + 1] - bound[pick]
+    begins = np.append(0, np.cumsum(size))
+    return values[np.arange(begins[-1]) + np.repeat(bound[pick] - begins[:-1], size)], begins
+
+
 def frequent_words(docs: DataFrame, tokenizer_dir: str, n: int = WORDS) -> list[str]:
     """The ``n`` words with the most occurrences in all documents; ties in order."""
 
@@ -81,11 +107,17 @@ def frequent_words(docs: DataFrame, tokenizer_dir: str, n: int = WORDS) -> list[
         seen: Counter = Counter()
 
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            words: Counter = Counter()
+            for stretch, times in seen.items():
+                for word in pieces.split(stretch):
+                    words[word] += times
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                seen.update(pieces.split(text.as_py() or ""))
+            for _, _, found in stretches(batch.column("text")):
+                times = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+                for stretch, more in zip(found.dictionary.to_pylist(), times.tolist(), strict=True):
+                    seen[stretch] += more
                 if len(seen) > 500_000:
                     yield rows()
                     seen.clear()
@@ -118,35 +150,30 @@ def round_trip(docs: DataFrame, tokenizer_dir: str, lexicon_words: int = WORDS)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, lexicon = WordPieces(tokenizer_dir), Lexicon.open(SparkFiles.get(name))
 
-        def encoded(doc_ids: list, texts: list[list[str]]) -> pa.RecordBatch:
-            words = list(set().union(*texts))
-            raw = [w.encode() for w in words]
-            sizes, ids, tokens = {}, {}, {}
-            bound, listed = lexicon.bound, lexicon.ids
-            for word, place in zip(words, lexicon.places(raw).tolist(), strict=True):
-                own = listed[bound[place] : bound[place + 1]].tolist() if place >= 0 else pieces.merge(word)
-                sizes[word], ids[word] = len(own), " ".join(map(str, own))
-                tokens[word] = " ".join([pieces.tokens[i] for i in own])
-            digest = lambda parts: sha256(" ".join(parts).encode()).hexdigest()
-            columns = [
-                pa.array(doc_ids, pa.int64()),
-                pa.array([sum(map(sizes.__getitem__, t)) for t in texts], pa.int64()),
-                pa.array([digest(map(ids.__getitem__, t)) for t in texts], pa.string()),
-                pa.array([digest(map(tokens.__getitem__, t)) for t in texts], pa.string()),
-            ]
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        def token_ids(begins: np.ndarray, found: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+            """Token ids of all texts end to end, and where each text begins."""
+            parts = [pieces.split(stretch) for stretch in found.dictionary.to_pylist()]
+            number: dict[str, int] = {}
+            words = np.array([number.setdefault(word, len(number)) for part in parts for word in part], np.int64)
+            place = lexicon.places([word.encode() for word in number])
+            listed = len(lexicon.bound) - 1
+            merged = [pieces.merge(word) for word, at in zip(number, place.tolist(), strict=True) if at < 0]
+            place[place < 0] = listed + np.arange(len(merged))
+            ids = np.concatenate([lexicon.ids, np.array([i for own in merged for i in own], np.int32)])
+            bound = np.append(lexicon.bound, lexicon.bound[-1] + np.cumsum([len(own) for own in merged], dtype=np.int64))
+            words, first_word = runs(words, np.cumsum([0, *map(len, parts)]), found.indices.to_numpy())
+            ids, first_id = runs(ids, bound, place[words])
+            return ids, first_id[first_word[begins]]
 
         for batch in batches:
-            doc_ids, texts, held = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                text = text.as_py() or ""
-                doc_ids.append(doc_id)
-                texts.append(pieces.split(text))
-                held += len(text)
-                if held > BATCH:
-                    yield encoded(doc_ids, texts)
-                    doc_ids, texts, held = [], [], 0
-            if texts:
-                yield encoded(doc_ids, texts)
+            for row, begins, found in stretches(batch.column("text")):
+                ids, bound = token_ids(begins, found)
+
+                def digests(names: pa.Array) -> pa.Array:
+                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bound, pa.int32()), names.take(pa.array(ids))), " ")
+                    return pa.array([sha256(text.as_buffer()).hexdigest() for text in joined], pa.string())
+
+                columns = [batch.column("doc_id").slice(row, len(bound) - 1), pa.array(np.diff(bound), pa.int64()), digests(pieces.numbers), digests(pieces.tokens)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
