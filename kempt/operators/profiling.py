@@ -63,10 +63,16 @@ def duplicate_row_count(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -
     """One row, ``duplicates``: rows minus distinct rows, NULL equal to NULL.
 
     Grouping on every column (not ``count(DISTINCT a, b)``, which skips rows holding a NULL)
-    with map-side combining, so heavily repeated rows collapse before the shuffle.
+    with map-side combining, so heavily repeated rows collapse before the shuffle.  Text columns
+    are compared by one SHA-256 of them all, so that long texts are not shuffled.
     """
-    cols = [F.col(_q(c)) for c in _columns(df, exclude)]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    cols = _columns(df, exclude)
+    texts = [c for c in cols if df.schema[c].dataType.simpleString() == "string"]
+    keys = [F.col(_q(c)) for c in cols if c not in texts]
+    if texts:
+        whole = F.struct(*[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(texts)])
+        keys.append(F.sha2(F.to_json(whole, {"ignoreNullFields": "false"}), 256).alias("_texts"))
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
     return groups.agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 

@@ -17,6 +17,7 @@ from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE
 from kempt.operators import profiling
 from kempt.operators.cleaning import fill_within_group, impute_group_median
 from kempt.plans import jobs as J
+from kempt.plans import posting_trends as trends
 from kempt.session import materialize, spread_for_cpu
 from kempt.sources.tables import read_table
 
@@ -96,6 +97,26 @@ def normalize_date(spark, tables_dir):
     return postings(spark, tables_dir).select("row_id", _normalize_date("dates").alias("dates"))
 
 
+def normalize_listed_dates(spark, tables_dir):
+    """Posting dates, also those written month/day/year."""
+    return postings(spark, tables_dir).select("row_id", _normalize_date("dates", ["m/d/y"]).alias("dates"))
+
+
+def late_postings(spark, tables_dir):
+    """Postings dated well before their neighbours in file order."""
+    return trends.late_postings(postings(spark, tables_dir))
+
+
+def company_aliases(spark, tables_dir):
+    """Employer names with their number of postings and commonest spelling."""
+    return trends.company_aliases(postings(spark, tables_dir))
+
+
+def skill_demand_by_month(spark, tables_dir):
+    """Postings that name a skill, and their share, per month."""
+    return trends.skill_demand_by_month(postings(spark, tables_dir))
+
+
 def parse_salary(spark, tables_dir):
     return J.parse_salary(postings(spark, tables_dir)).select("row_id", *J.SALARY_COLUMNS)
 
