@@ -3,8 +3,9 @@
 1. Equal shingle sets are found by their hash; one document stands for each set.
 2. Every set writes PartEnum signatures (``partenum``).  Similar sets share one.  Signatures are
    dealt to hash ranges as packed arrays; each task combines its own equal signatures first, so
-   that a very common one arrives once from each batch.
-3. Documents connected by shared signatures form candidate groups.  A group is cut into blocks,
+   that a very common one arrives once from each batch.  They name the set by its hash, so copies
+   in different batches are one node and need no links.
+3. Sets connected by shared signatures form candidate groups.  A group is cut into blocks,
    and every two blocks are compared exactly, in a task of their own, however large the group is.
 4. Components of the links that held are the result.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kempt.llm.components import components, local_components
 from kempt.llm.hashing import U64, mix, shingle_sets
-from kempt.llm.packed import joined, pack_sorted, range_bounds, ranges, unpack_sorted
+from kempt.llm.packed import joined, range_bounds, ranges
 from kempt.llm.partenum import signatures
 from kempt.session import materialize
 
@@ -29,6 +30,9 @@ from kempt.session import materialize
 BLOCK = 256
 #: Signatures combined at once in a task.
 FLUSH = 1_500_000
+#: The signatures of one hash range by set, the sets' hashes, and a bit for each signature that
+#: is the first of its set.
+PACKED = "part int, sigs binary, sets binary, new binary"
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -42,8 +46,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _combined(sigs: list[np.ndarray], ids: list[int], n_ranges: int) -> pa.RecordBatch:
-    """Packed rows of one (signature, document) for each signature.  Further documents of it get
-    a signature that they share with the first, named after that one."""
+    """Packed rows of one (signature, set) for each signature.  Further sets of it get a signature
+    that they share with the first, named after that one."""
     sig = np.concatenate(sigs)
     doc = np.repeat(np.array(ids, np.int64), [len(s) for s in sigs])
     order = np.argsort(sig, kind="stable")
@@ -61,24 +65,26 @@ def _combined(sigs: list[np.ndarray], ids: list[int], n_ranges: int) -> pa.Recor
     rows = []
     for part, (a, b) in enumerate(zip(bound[:-1], bound[1:], strict=True)):
         if a < b:
-            by_doc = np.argsort(doc[a:b], kind="stable")
-            rows.append((part, sig[a:b][by_doc].tobytes(), pack_sorted(doc[a:b][by_doc])))
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "sigs", "docs"])
+            order = np.argsort(doc[a:b], kind="stable")
+            ids = doc[a:b][order]
+            new = np.append(True, ids[1:] != ids[:-1])
+            rows.append((part, sig[a:b][order].tobytes(), ids[new].tobytes(), np.packbits(new).tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["part", "sigs", "sets", "new"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, n_ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids, seen = batch.column("doc_id").to_pylist(), set()
+        seen = set()
         sigs, ids, held = [], [], 0
-        for row, features in shingle_sets(batch.column("text"), width):
-            whole = int(mix(features).sum(dtype=np.uint64))
+        for _, features in shingle_sets(batch.column("text"), width):
+            whole = int(mix(features).sum(dtype=np.uint64).astype(np.int64))
             if whole in seen or not len(features):
                 continue  # an equal set of this batch stands for it
             seen.add(whole)
             found = signatures(features, percent)
             if len(found):
                 sigs.append(found)
-                ids.append(doc_ids[row])
+                ids.append(whole)
                 held += len(found)
             if held > FLUSH:
                 yield _combined(sigs, ids, n_ranges)
@@ -93,9 +99,13 @@ def _links(nodes: np.ndarray, low: np.ndarray) -> pa.Table:
 
 
 def _meet(rows: pa.Table) -> pa.Table:
-    """Links documents of one hash range that share a signature."""
+    """Links sets of one hash range that share a signature."""
     sig = joined(rows["sigs"], lambda x: np.frombuffer(x, np.uint64))
-    doc = joined(rows["docs"], unpack_sorted)
+    doc = []
+    for sigs, sets, new in zip(*(rows[c].to_pylist() for c in ("sigs", "sets", "new")), strict=True):
+        first = np.unpackbits(np.frombuffer(new, np.uint8), count=len(sigs) // 8)
+        doc.append(np.frombuffer(sets, np.int64)[np.cumsum(first, dtype=np.int64) - 1])
+    doc = np.concatenate(doc)
     order = np.argsort(sig, kind="stable")
     sig, doc = sig[order], doc[order]
     same = np.flatnonzero(sig[1:] == sig[:-1])
@@ -149,14 +159,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 4) -> DataF
     described = docs.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, one long, two long")
     described = materialize(described.dropDuplicates(["doc_id"]))
     same = ["n_shingles", "one", "two"]
-    heads = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    copies = described.join(heads, same).where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    heads = materialize(described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("head"), F.count("*").alias("n")))
+    copies = described.join(heads.where("n > 1"), same).where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     copies = materialize(copies)
 
-    signed = docs.mapInArrow(partial(_sign, width=width, percent=percent, n_ranges=n_ranges), "part int, sigs binary, docs binary")
+    signed = docs.select("text").mapInArrow(partial(_sign, width=width, percent=percent, n_ranges=n_ranges), PACKED)
     met = signed.groupBy("part").applyInArrow(_meet, "a long, b long")
-    groups = components(met.union(copies))
-    groups = materialize(groups.join(copies, F.col("node") == F.col("a"), "left_anti"))
+    groups = components(met).join(heads, F.col("node") == F.col("one"))
+    groups = materialize(groups.select(F.col("head").alias("node"), "component"))
     blocks = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = (
