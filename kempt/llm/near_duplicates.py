@@ -46,19 +46,25 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _combined(sigs: list[np.ndarray], ids: list[int], n_ranges: int) -> pa.RecordBatch:
-    """Packed rows of one (signature, set) for each signature.  Further sets of it get a signature
-    that they share with the first, named after that one."""
+    """Packed rows of one (signature, set) for each signature.
+
+    Sets connected within the batch all go by the name of one of them.  Each other one is tied to
+    that name by one signature of its own, so that a group meets other batches as a single node.
+    """
     sig = np.concatenate(sigs)
-    doc = np.repeat(np.array(ids, np.int64), [len(s) for s in sigs])
+    doc = np.repeat(np.arange(len(ids)), [len(s) for s in sigs])
     order = np.argsort(sig, kind="stable")
     sig, doc = sig[order], doc[order]
     first = np.append(True, sig[1:] != sig[:-1])
     head = doc[first][np.cumsum(first) - 1]
-    more = np.unique(np.stack([head[~first], doc[~first]], 1), axis=0)
-    more = more[more[:, 0] != more[:, 1]]
-    named = mix(more[:, 0].astype(np.uint64) ^ U64(0xA5A5A5A5))
-    sig = np.concatenate([sig[first], named, named])
-    doc = np.concatenate([doc[first], more[:, 0], more[:, 1]])
+    nodes, low = local_components(head[~first], doc[~first])
+    label = np.arange(len(ids))
+    label[nodes] = low
+    tied = nodes[nodes != low]
+    name = np.array(ids, np.int64)
+    own = mix(name[tied].astype(np.uint64) ^ U64(0xA5A5A5A5))
+    sig = np.concatenate([sig[first], own, own])
+    doc = np.concatenate([name[label[doc[first]]], name[label[tied]], name[tied]])
     order = np.argsort(sig, kind="stable")
     sig, doc = sig[order], doc[order]
     bound = range_bounds(sig, n_ranges)
@@ -155,7 +161,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 4) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    n_ranges = ranges(spark)
+    n_ranges = ranges(spark, 1)  # similar sets meet in most ranges, so more of them repeat the same links
     described = docs.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, one long, two long")
     described = materialize(described.dropDuplicates(["doc_id"]))
     same = ["n_shingles", "one", "two"]

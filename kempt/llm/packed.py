@@ -20,10 +20,10 @@ def unpack_sorted(raw: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate([first, steps.astype(np.int64)]))
 
 
-def ranges(spark: SparkSession) -> int:
+def ranges(spark: SparkSession, per_partition: int = 4) -> int:
     """Number of hash ranges to deal packed arrays to.  It follows the number of shuffle
     partitions, which users size by their data, so that a range stays small."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def range_bounds(hashes: np.ndarray, n: int) -> np.ndarray:
