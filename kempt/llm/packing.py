@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kempt.session import materialize
-
 SEQUENCE = 1024
-#: Documents in a group.
+#: Documents in a group, and bytes of text if documents are long.
 GROUP = 8192
+GROUP_BYTES = 1 << 26
 END_OF_TEXT = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,34 +55,39 @@ def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Every document's ids and a closing 0, cut after each full sequence."""
+    """Every document's ids and a closing 0, cut after each full sequence.
+
+    The column ids has two bytes for each id, which the vocabulary fits into, little end first.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), 0], "<u4")
+                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), 0], "<u2")
                 for start in range(0, len(ids), SEQUENCE):
                     piece = ids[start : start + SEQUENCE]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-            columns = [pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 5)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((doc_id, start, len(piece), piece.tobytes(), len(ids)))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
 def pack(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Places every id of every document in a sequence of at most 1024.
 
-    Returns a row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.  A
+    Returns a row per piece: doc_id, start, length, ids, doc_tokens, sequence_id and offset.  The column ids
+    has four bytes for each id, little end first; a sequence is its pieces' ids in the order of offset.  A
     null or empty text is its closing id alone.  Repeated rows are packed each.
     """
-    cut = materialize(pieces(docs, tokenizer_dir))
-    groups = max(1, -(-cut.where("start = 0").count() // GROUP))
+    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-n // GROUP), -(-size // GROUP_BYTES))
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])
         length = rows["length"].to_numpy()
         rest = length < SEQUENCE
         sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
@@ -92,9 +95,11 @@ def pack(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             sequence[rest], offset[rest] = first_fit_decreasing(length[rest])
         sequence[~rest] = (sequence[rest].max() + 1 if rest.any() else 0) + np.arange((~rest).sum())
         sequence += rows["pack"].to_numpy() << 32
-        return rows.drop_columns("pack").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        ids = pa.chunked_array([pa.array([np.frombuffer(x, "<u2").astype("<u4").tobytes() for x in part.to_pylist()], pa.binary()) for part in rows["ids"].chunks], pa.binary())
+        rows = rows.drop_columns("pack").set_column(3, "ids", ids)
+        return rows.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    dealt = cut.withColumn("pack", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(5)), F.lit(groups)))
+    dealt = pieces(docs, tokenizer_dir).withColumn("pack", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(5)), F.lit(groups)))
     return dealt.groupBy("pack").applyInArrow(
-        place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+        place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

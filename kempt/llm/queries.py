@@ -38,8 +38,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens in sequences of 1024."""
-    return packing.pack(_table(spark, folder, "documents"), tokenizer_dir())
+    """Where every document's tokens lie in sequences of 1024, with a checksum of each piece."""
+    packed = packing.pack(_table(spark, folder, "documents"), tokenizer_dir())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kempt.llm import bpe, language, licenses, packing, personal_data, repeated_passages, resharding
+from kempt.llm import bpe, language, licenses, packing, personal_data, queries, repeated_passages, resharding
 from kempt.llm.near_duplicates import near_duplicates
 from kempt.llm.suffixes import suffix_array
 
@@ -137,12 +137,19 @@ def test_packing_places_every_id_once(docs, empty, rows):
         ids = np.array([*tokens.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = pieces[pieces.doc_id == i].sort_values("start")
         assert own.start.tolist() == np.cumsum([0, *own.length])[:-1].tolist() and own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
-        assert own.ids_crc32.tolist() == [crc32(ids[a : a + n]) for a, n in zip(own.start, own.length)]
+        assert b"".join(own.ids) == ids.tobytes() and own.ids.map(len).tolist() == (4 * own.length).tolist()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == np.cumsum([0, *sequence.length])[:-1].tolist() and sequence.length.sum() <= 1024
     assert packing.pack(empty, TOKENIZERS).count() == 0
 
 
+def test_packed_sequences_sum_up_the_ids(spark, docs, scratch, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = {(r["doc_id"], r["start"]): crc32(r["ids"]) for r in packing.pack(docs, TOKENIZERS).collect()}
+    assert {(r["doc_id"], r["start"]): r["ids_crc32"] for r in queries.packed_sequences(spark, scratch).collect()} == want
+
+
 def test_round_trip_equals_the_tokenizer(docs, empty, rows, spark):
     from tokenizers import Tokenizer
 
