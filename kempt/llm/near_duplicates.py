@@ -150,7 +150,7 @@ def _compare(rows: pa.Table, width: int, percent: int) -> pa.Table:
     return _links(*local_components(ids[first[i]], ids[second[j]]))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     ``docs``: doc_id (long) and text; other columns are ignored.  Words are runs without ASCII white

@@ -54,7 +54,7 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or in a chain."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85, width=4)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

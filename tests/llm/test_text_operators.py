@@ -51,18 +51,19 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty, rows):
+@pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5)])
+def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, width):
     sets = {}
     for i, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(w[j : j + 4]) for j in range(len(w) - 3)} or ({tuple(w)} if w else set())
+        sets[i] = {tuple(w[j : j + width]) for j in range(len(w) - width + 1)} or ({tuple(w)} if w else set())
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
-    got = by_id(near_duplicates(docs))
+    got = by_id(near_duplicates(docs, percent, width))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
     assert len(set(group.values())) < len(group) - 20
     assert near_duplicates(empty).count() == 0
