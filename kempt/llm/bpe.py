@@ -14,7 +14,6 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,6 @@ class WordPieces:
         whole = Tokenizer.from_file(path)
         vocabulary = {i: t for t, i in whole.get_vocab(with_added_tokens=True).items()}
         self.tokens = pa.array([vocabulary.get(i, "") for i in range(max(vocabulary) + 1)], pa.string())
-        self.numbers = pa.array(map(str, range(len(self.tokens))), pa.string())
         self.model = whole.model
         # bytes as the printable characters that stand for them in the vocabulary
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -137,17 +135,15 @@ def ship_lexicon(docs: DataFrame, tokenizer_dir: str, words: list[str]) -> str:
     return name
 
 
-def round_trip(docs: DataFrame, tokenizer_dir: str, lexicon_words: int = WORDS) -> DataFrame:
-    """Encodes every text and decodes it again: doc_id, n_tokens, ids_sha256 and decoded_sha256.
+def encode(docs: DataFrame, tokenizer_dir: str, lexicon_words: int = WORDS) -> DataFrame:
+    """The token ids of every text: doc_id and ids.
 
-    The digests are of the decimal ids joined by spaces and of the decoded text, which is the tokens
-    joined by spaces as this vocabulary has no decoder.  A null text is empty, with no ids.  Every row of
-    ``docs`` gives a row.
+    A null text is empty, with no ids.  Every row of ``docs`` gives a row.
     """
     docs = docs.select("doc_id", "text")
     name = ship_lexicon(docs, tokenizer_dir, frequent_words(docs, tokenizer_dir, lexicon_words))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, lexicon = WordPieces(tokenizer_dir), Lexicon.open(SparkFiles.get(name))
 
         def token_ids(begins: np.ndarray, found: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,12 +164,17 @@ def round_trip(docs: DataFrame, tokenizer_dir: str, lexicon_words: int = WORDS)
         for batch in batches:
             for row, begins, found in stretches(batch.column("text")):
                 ids, bound = token_ids(begins, found)
+                columns = [batch.column("doc_id").slice(row, len(bound) - 1), pa.ListArray.from_arrays(pa.array(bound, pa.int32()), pa.array(ids, pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
 
-                def digests(names: pa.Array) -> pa.Array:
-                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bound, pa.int32()), names.take(pa.array(ids))), " ")
-                    return pa.array([sha256(text.as_buffer()).hexdigest() for text in joined], pa.string())
+    return docs.mapInArrow(look_up, "doc_id long, ids array<int>")
 
-                columns = [batch.column("doc_id").slice(row, len(bound) - 1), pa.array(np.diff(bound), pa.int64()), digests(pieces.numbers), digests(pieces.tokens)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def decode(encoded: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """The text of every list of token ids: doc_id, ids and text.
+
+    The text is the tokens joined by spaces, as this vocabulary has no decoder.  Unknown ids are skipped; null
+    ids give a null text.  Every row of ``encoded`` gives a row.
+    """
+    tokens = F.split(F.lit("\n".join(WordPieces(tokenizer_dir).tokens.to_pylist())), "\n")  # a constant, split once
+    return encoded.select("doc_id", "ids", F.array_join(F.transform("ids", lambda i: F.get(tokens, i)), " ").alias("text"))

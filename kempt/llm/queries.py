@@ -69,7 +69,13 @@ def highest_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text that they decode to, as digests."""
-    return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_dir())
+    encoded = bpe.encode(_table(spark, folder, "documents"), tokenizer_dir())
+    return bpe.decode(encoded, tokenizer_dir()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,18 +151,31 @@ def test_packed_sequences_sum_up_the_ids(spark, docs, scratch, monkeypatch):
     assert {(r["doc_id"], r["start"]): r["ids_crc32"] for r in queries.packed_sequences(spark, scratch).collect()} == want
 
 
-def test_round_trip_equals_the_tokenizer(docs, empty, rows, spark):
+def test_ids_and_decoded_texts_equal_the_tokenizer(docs, empty, rows, spark, scratch, monkeypatch):
     from tokenizers import Tokenizer
 
     tokens = Tokenizer.from_file(f"{TOKENIZERS}/{bpe.VOCABULARY}")
     odd = ["a  b\t c <|endoftext|> d's I'LL ½² ٣ \x1c\x1d ý ΣΑΣ İI", "É é ﬁ \x85z 12 3.4", "<|startoftext|><|foo|> 'S"]
     more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
-    got = by_id(bpe.round_trip(docs.select("doc_id", "text").union(more), TOKENIZERS, lexicon_words=50))
+    both = docs.select("doc_id", "text").union(more)
+    both.write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    got = by_id(bpe.decode(bpe.encode(both, TOKENIZERS, lexicon_words=50), TOKENIZERS))
+    sums = by_id(queries.token_round_trip(spark, scratch))
     for i, text in [*rows, *((1000 + i, t) for i, t in enumerate(odd))]:
         ids = tokens.encode(text or "", add_special_tokens=False).ids
+        decoded = tokens.decode(ids, skip_special_tokens=False)
         digest = lambda s: sha256(s.encode()).hexdigest()
-        assert tuple(got[i])[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(tokens.decode(ids, skip_special_tokens=False)))
-    assert bpe.round_trip(empty, TOKENIZERS).count() == 0
+        assert (got[i]["ids"], got[i]["text"]) == (ids, decoded)
+        assert tuple(sums[i])[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(decoded))
+    assert bpe.decode(bpe.encode(empty, TOKENIZERS), TOKENIZERS).count() == 0
+
+
+def test_decoding_keeps_null_ids(spark):
+    tokens = bpe.WordPieces(TOKENIZERS).tokens.to_pylist()
+    lists = [[300, 301], None, [], [302, 303, 304, 305], [306], None, [307]]
+    got = by_id(bpe.decode(spark.createDataFrame([*enumerate(lists)], "doc_id long, ids array<int>"), TOKENIZERS))
+    assert [got[i]["text"] for i in range(len(lists))] == [x if x is None else " ".join(tokens[t] for t in x) for x in lists]
 
 
 def test_resharding_is_even_and_moves_little(docs, empty, rows, spark):
