@@ -28,6 +28,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?: ?(?:number|no\.?|nr\.?))?(?: ?[:#=]| is)? ?((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]+(?:[ -]?[0-9]+)*))(?![A-Za-z0-9])", re.IGNORECASE)
 _LOGIN = re.compile(r"[^\s/:@?#]+:[^\s/@?#]+@[^\s/?#]+")
 _ZEROS = re.compile(r"[^0-9]")
+_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def luhn(digits: str) -> bool:
@@ -38,6 +39,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def lowered(text: str) -> str:
+    """The text in small letters, each in its old place."""
+    low = text.lower()
+    return low if len(low) == len(text) else text.translate(_LOWER)  # a few capitals become two characters
+
+
 def anchors():
     import ahocorasick
 
@@ -46,8 +53,7 @@ def anchors():
         automaton.add_word(c, "0" if c.isdigit() else c)
     automaton.add_word("://", "/")
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            automaton.add_word(form, "#")
+        automaton.add_word(cue, "#")
     automaton.make_automaton()
     return automaton
 
@@ -56,7 +62,7 @@ def find(text: str, automaton) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) by start, then by the order of ``KINDS``."""
     out = []
     email = quad = grouped = phone = number = login = 0  # where each parser goes on
-    for at, anchor in automaton.iter(text):
+    for at, anchor in automaton.iter(lowered(text)):
         if anchor == "0":
             if at >= quad:
                 if m := _QUAD.match(text, at):

@@ -116,6 +116,15 @@ def test_personal_data_equals_plain_patterns(spark, empty):
     assert cleaned[len(texts) - 1] == "mail [email], card [card], [phone] from 10.0.0.256 or [ip]" and cleaned[-1] is None
 
 
+def test_account_numbers_after_cues_in_any_case():
+    automaton = personal_data.anchors()
+    # numbers made up for this test
+    texts = ["Social Security Number: 123-45-6789", "Customer ID: 12345678", "İİ cUsToMeR iD 12345678", "SSN 123456789", "Iban DE00123412341234123412"]
+    assert [personal_data.redacted(t, automaton) for t in texts] == [
+        "Social Security Number: [account]", "Customer ID: [account]", "İİ cUsToMeR iD [account]", "SSN [account]", "Iban [account]"
+    ]
+
+
 def test_licences_by_phrase_and_by_text(spark, empty):
     long = "x. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
     texts = ["The MIT License, the mit license", "GNU General-Public_License CC BY", "mit  lizenz", long, None, "apache", "Apache\nLicense"]
