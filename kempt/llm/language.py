@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kempt.llm.hashing import chunks
 
-#: Labelled documents per language that the trees are grown from, chosen by hash.
+#: Different labelled texts per language that the trees are grown from, on average; chosen by hash.
 SAMPLE_DOCUMENTS = 1000
 #: Most frequent four-byte strings kept in the trees; rarer ones are coded in shorter contexts.
 MAX_STRINGS = 600_000
@@ -116,14 +116,17 @@ def grow(languages: list[str], strings: np.ndarray, counts: np.ndarray) -> Trees
 
 
 def fit(labelled: DataFrame) -> Trees | None:
-    """Trees from rows of text and lang; rows without either take no part.  None without rows."""
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL AND text != ''")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Trees from rows of text and lang; rows without either take no part.  None without rows.
+
+    Copies of a text in a language count once.
+    """
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text IS NOT NULL AND lang IS NOT NULL AND text != ''")
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, SAMPLE_DOCUMENTS / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "hash"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -212,3 +212,15 @@ def test_language_of_held_out_documents(spark, data_root, empty):
     assert {r["lang_pred"] for r in odd.values()} == {"und"}
     assert language.fit(empty.withColumn("lang", F.lit("en"))) is None
     assert {r["lang_pred"] for r in language.identify(docs.limit(3), None).collect()} == {"und"}
+
+
+def test_a_text_with_many_copies_leaves_room_for_its_language(spark):
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [(text("abcde"), "one") for _ in range(300)] + [(text("vwxyz"), "two") for _ in range(300)]
+    copies = spark.range(3_000_000).select(F.lit("12345 " * 20).alias("text"), F.lit("one").alias("lang"))
+    trees = language.fit(spark.createDataFrame(rows, "text string, lang string").union(copies))
+    assert trees.languages == ["one", "two"]
+    new = [(i, text("abcde" if i % 2 else "vwxyz")) for i in range(20)]
+    found = by_id(language.identify(spark.createDataFrame(new, "doc_id long, text string"), trees))
+    assert all(found[i]["lang_pred"] == ("one" if i % 2 else "two") and found[i]["nats_per_byte"] < 2.5 for i, _ in new)
