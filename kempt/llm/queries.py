@@ -11,6 +11,7 @@ from kempt.llm import bpe, inner_product, language, licenses, near_duplicates, n
 from kempt.llm import personal_data as personal
 from kempt.llm import repeated_passages as passages
 from kempt.llm import resharding
+from kempt.session import new_run_id, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,9 +47,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents moved from 12 shards by id to 16 of nearly equal bytes, with the fewest bytes moved."""
     old = F.crc32(F.coalesce("doc_id", F.lit(-1)).cast("string")) % 12
-    placed = resharding.reshard(_table(spark, folder, "documents"), old, 16)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    docs = resharding.rewrite(_table(spark, folder, "documents"), old, work_path(spark, "shards", new_run_id()), 16)
+    return docs.select(
+        "doc_id",
+        resharding.size("text").alias("size"),
+        resharding.checksum("text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("_shard").alias("shard"),
+        F.col("_slot").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        F.col("_old_shard").alias("old_shard"),
     )
 
 

@@ -99,37 +99,67 @@ def moves(blocks: list[tuple[int, int, int]], shards: int) -> dict[tuple[int, in
     return {k: v for k, v in out.items() if v != k[0]}
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> DataFrame:
-    """Moves documents between shards until all hold nearly equal bytes.
+def size(text: str) -> Column:
+    """Bytes that a document counts: those of its text in UTF-8 and one more."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
-    ``old_shard`` gives each document's present shard, from 0.  A document counts its UTF-8 bytes and one
-    more; a null text has none.  Returns doc_id, size, text_crc32, old_shard, shard and slot, its
-    gapless place there.  Equal sizes, repeated rows and null ids are placed like any others.
-    """
-    sized = docs.select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        old_shard.cast("int").alias("old_shard"),
-    ).withColumn("block", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(3)), F.lit(BLOCKS)).cast("int"))
-    sized = materialize(sized)
-    spark = docs.sparkSession
-    blocks = [tuple(r) for r in sized.groupBy("old_shard", "block").agg(F.sum("size"), F.count("*")).collect()]  # at most shards x BLOCKS
+
+def checksum(text: str) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")))
+
+
+def _in_blocks(docs: DataFrame, old_shard: Column) -> DataFrame:
+    """``docs`` with _old_shard, _size, _crc32 and _block."""
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(3)), F.lit(BLOCKS)).cast("int")
+    return docs.withColumns({"_old_shard": old_shard.cast("int"), "_size": size("text"), "_crc32": checksum("text"), "_block": block})
+
+
+def _placed(docs: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    """Rows in blocks with their new _shard and _begin, their block's first slot there; the shards that gain or lose any."""
+    sizes = docs.groupBy("_old_shard", "_block").agg(F.sum("_size"), F.count("*"))
+    blocks = [tuple(r) for r in sizes.collect()]  # at most shards x BLOCKS
     moved = moves([r[:3] for r in blocks], shards)
     begins, slots = [0] * shards, []
     for shard, block, _, rows in sorted(blocks):
         to = moved.get((shard, block), shard)
         slots.append((shard, block, to, begins[to]))
         begins[to] += rows
-    placed = spark.createDataFrame(slots, "old_shard int, block int, shard int, begin long")
-    within = F.row_number().over(Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32")) - 1
-    return sized.withColumn("within", within).join(F.broadcast(placed), ["old_shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("begin") + F.col("within")).alias("slot")
-    )
-
-
-def rewrite(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Writes the shards that gain or lose documents, as ``folder``/shard=N; others stay untouched."""
-    changed = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    rows = placed.join(F.broadcast(changed), "shard", "left_semi").select("doc_id", "shard")
-    docs.join(rows, "doc_id").write.partitionBy("shard").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    places = docs.sparkSession.createDataFrame(slots, "_old_shard int, _block int, _shard int, _begin long")
+    return docs.join(F.broadcast(places), ["_old_shard", "_block"]), sorted({i for (old, _), to in moved.items() for i in (old, to)})
+
+
+def _with_slots(placed: DataFrame) -> DataFrame:
+    """Placed rows with their _slot, in its order within each shard."""
+    keys = ["_shard", "_old_shard", "_block"]
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "_crc32")) - 1
+    return placed.repartitionByRange(*keys).withColumn("_slot", F.col("_begin") + within)
+
+
+def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> DataFrame:
+    """Plans which documents move between shards so that all hold nearly equal bytes.
+
+    ``old_shard`` gives each document's present shard, from 0.  A document counts its UTF-8 bytes and one
+    more; a null text has none.  Returns doc_id, size, text_crc32, old_shard, shard and slot, its
+    gapless place there.  Equal sizes, repeated rows and null ids are placed like any others.
+    """
+    sized = materialize(_in_blocks(docs, old_shard).select("doc_id", "_size", "_crc32", "_old_shard", "_block"))
+    names = {"_size": "size", "_crc32": "text_crc32", "_old_shard": "old_shard", "_shard": "shard", "_slot": "slot"}
+    return _with_slots(_placed(sized, shards)[0]).select("doc_id", *[F.col(a).alias(b) for a, b in names.items()])
+
+
+def rewrite(docs: DataFrame, old_shard: Column, folder: str, shards: int = 16) -> DataFrame:
+    """Moves documents as ``reshard`` plans: writes each shard that gains or loses any as ``folder``/_shard=N.
+
+    ``folder`` must be new.  ``docs`` is read more than once and must give the same rows each time.  Returns
+    all documents as they lie afterwards, with their own columns, _old_shard, _slot and _shard: those of
+    written shards as read back, the others from ``docs``.  The three columns replace those of an earlier call.
+    """
+    docs = docs.withColumn("_old_shard", old_shard.cast("int")).drop("_slot", "_shard")
+    columns = [*docs.columns, "_slot", "_shard"]
+    placed, changed = _placed(_in_blocks(docs, F.col("_old_shard")), shards)
+    untouched = _with_slots(placed.where(~F.col("_shard").isin(changed))).select(columns)
+    if not changed:
+        return untouched
+    _with_slots(placed.where(F.col("_shard").isin(changed))).select(columns).write.partitionBy("_shard").parquet(folder)
+    written = docs.sparkSession.read.schema(untouched.schema).parquet(folder).select(columns)
+    return written if len(changed) == shards else written.union(untouched)

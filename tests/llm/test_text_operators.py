@@ -202,6 +202,28 @@ def test_resharding_is_even_and_moves_little(docs, empty, rows, spark):
     assert resharding.reshard(empty, F.lit(0), 4).count() == 0
 
 
+def test_rewritten_shards_hold_every_row(spark, scratch):
+    rows = [(None if i % 50 == 0 else i // 2, None if i % 31 == 0 else "é" * (i % 37), f"s{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(4)
+    old = F.when(F.col("doc_id") % 2 == 0, 0).otherwise(1)
+    after = resharding.rewrite(docs, old, f"{scratch}/a", 4)
+    assert sorted(after.select(docs.columns).collect(), key=lambda r: r["shard"]) == sorted(docs.collect(), key=lambda r: r["shard"])
+    stored = spark.read.parquet(f"{scratch}/a").toPandas()
+    assert len(stored) == len(rows)
+    for _, own in stored.groupby("_shard"):
+        assert sorted(own._slot) == list(range(len(own)))
+    again = resharding.rewrite(after, F.col("_shard"), f"{scratch}/b", 4)
+    assert again.columns == after.columns and again.count() == len(rows)
+
+
+def test_shards_that_keep_their_documents_are_not_written(spark, scratch):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"))
+    old = F.when(F.col("doc_id") < 1000, 0).when(F.col("doc_id") < 2800, 1).otherwise(2)
+    after = resharding.rewrite(docs.where("doc_id < 3000"), old, f"{scratch}/a", 3)
+    assert {r["_shard"] for r in spark.read.parquet(f"{scratch}/a").select("_shard").distinct().collect()} == {1, 2}
+    assert after.select("doc_id").distinct().count() == after.count() == 3000
+
+
 def test_language_of_held_out_documents(spark, data_root, empty):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = language.held_out(F.col("doc_id"))
