@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kempt.llm import bpe, inner_product, language, licenses, near_duplicates, nearest, packing
+from kempt.llm import bpe, filter_audit, inner_product, language, lexical_search, licenses, line_dedup
+from kempt.llm import near_duplicates, nearest, packing
 from kempt.llm import personal_data as personal
 from kempt.llm import repeated_passages as passages
 from kempt.llm import resharding
@@ -92,3 +93,19 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held = language.held_out(F.col("doc_id"))
     found = language.identify(docs, language.fit(docs.where(~held)))
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "nats_per_byte")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its words."""
+    return lexical_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have, as a digest."""
+    docs = line_dedup.without_common_lines(_table(spark, folder, "documents"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
