@@ -100,17 +100,19 @@ def impute_group_median(
     df: DataFrame,
     value: str,
     keys: Sequence[str],
+    donors: DataFrame | None = None,
 ) -> DataFrame:
     """Replace a NULL or non-positive ``value`` by the median positive value of its ``keys`` group.
 
-    Donors are the original positive values only.  A NULL in any key never matches (equi-join
+    Donors are the original positive values only, read from ``donors`` if given (the same rows before
+    costlier steps, for example).  A NULL in any key never matches (equi-join
     semantics), so such rows, like rows of a group without donors, end up NULL.  The medians
     are exact, computed spill-safely from per-value counts, and joined back on the keys; the
     runtime planner broadcasts them when small and splits skewed key partitions otherwise.
     """
     keys = list(keys)
     v = F.col(value)
-    donors = df.where(v > 0)
+    donors = (df if donors is None else donors).where(v > 0)
     for k in keys:
         donors = donors.where(F.col(k).isNotNull())
     medians = exact_quantiles(donors.select(*keys, value), value, [0.5], keys, ["_median"]).drop("n")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kempt.operators.stats import approx_describe_stats, describe_stats, metric_rows, unpivot_numeric
@@ -46,19 +46,29 @@ def profile_info(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataF
     return counts.select(F.inline(rows))
 
 
-def missing_by_column(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Column and Missing_Count (NULLs only; the empty string is a value) for every column."""
+def null_counts(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> list[Column]:
+    """Aggregates that count all rows (_rows) and the NULLs of each column (_m0, _m1, ...)."""
+    nulls = [F.count_if(F.col(_q(c)).isNull()).alias(f"_m{i}") for i, c in enumerate(_columns(df, exclude))]
+    return [F.count(F.lit(1)).alias("_rows"), *nulls]
+
+
+def one_row(df: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """The aggregates of all rows, computed now, so that any number of reports can show them."""
+    found = df.agg(*aggregates)
+    return df.sparkSession.createDataFrame([found.first()], found.schema)
+
+
+def missing_by_column(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
+    """Column and Missing_Count (NULLs only; the empty string is a value) for every column.
+
+    ``counts``: a row with ``null_counts`` if they are known already.
+    """
     cols = _columns(df, exclude)
-    counts = df.agg(*[F.count_if(F.col(_q(c)).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)])
+    counts = counts or df.agg(*null_counts(df, exclude))
     rows = F.array(*[F.struct(F.lit(c).alias("Column"), F.col(f"_m{i}").alias("Missing_Count")) for i, c in enumerate(cols)])
     return counts.select(F.inline(rows))
 
 
-def missing_cells(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS):
-    """A Column counting the NULL cells of all columns, for use in one ``agg``."""
-    return sum((F.count_if(F.col(_q(c)).isNull()) for c in _columns(df, exclude)), F.lit(0).cast("bigint"))
-
-
 def duplicate_row_count(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """One row, ``duplicates``: rows minus distinct rows, NULL equal to NULL.
 
@@ -146,14 +156,17 @@ def numeric_stats(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, approxi
     return names.join(found, "Column", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
 
 
-def basic_info(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+def basic_info(df: DataFrame, exclude: Sequence[str] = ORDER_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
     """Metric and Value: Total Rows, Total Columns, Missing Values, Duplicate Rows, Memory Usage (KB).
 
     The memory figure is an estimate, rows x columns x 8 bytes, rounded half-even to 2 decimals.
+    ``counts``: a row with ``null_counts`` if they are known already.
     """
     cols = _columns(df, exclude)
     n_cols = len(cols)
-    totals = df.agg(F.count(F.lit(1)).alias("rows"), missing_cells(df, exclude).alias("missing"))
+    counts = counts or df.agg(*null_counts(df, exclude))
+    missing = sum((F.col(f"_m{i}") for i in range(n_cols)), F.lit(0).cast("bigint"))
+    totals = counts.select(F.col("_rows").alias("rows"), missing.alias("missing"))
     dups = duplicate_row_count(df, exclude)
     joined = totals.select("*", dups.select("duplicates").scalar().alias("duplicates"))
     joined = joined.select(

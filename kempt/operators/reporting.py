@@ -106,18 +106,17 @@ def equal_width_histogram(
     widened by 0.1 % of its magnitude (0.001 for zero).  A value falls in bin
     1 + #(inner edges strictly below it).  Output: group keys, bin, lower, upper, label, count.
 
-    Only the per-group bounds (one row per group) travel to the rows; the counts are one
-    aggregation on (group, bin), combined map-side.  The bounds join on the group keys, which the
-    runtime planner turns into a broadcast when the bounds are small (a few groups) and splits
-    into several tasks when one group holds a large share of the rows.
+    Rows are first counted per value, combined map-side, so a group that holds a large share of the
+    rows ships its distinct values only.  Its bounds come from these, and join them on the group keys.
     """
     keys = _names(group)
     v = F.col(value)
     vals = df.where(v.isNotNull())
     for k in keys:
         vals = vals.where(F.col(k).isNotNull())
-    bounds = vals.groupBy(*keys).agg(F.min(v).alias("_mn"), F.max(v).alias("_mx")).where(F.col("_mn").isNotNull())
-    mn, mx = F.col("_mn").cast("double"), F.col("_mx").cast("double")
+    vals = vals.groupBy(*keys, v.cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_k"))
+    bounds = vals.groupBy(*keys).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx")).where(F.col("_mn").isNotNull())
+    mn, mx = F.col("_mn"), F.col("_mx")
     same = mn == mx
     lo = F.when(same, mn - F.when(mn != 0, F.abs(mn) * 0.001).otherwise(F.lit(0.001))).otherwise(mn)
     hi = F.when(same, mx + F.when(mx != 0, F.abs(mx) * 0.001).otherwise(F.lit(0.001))).otherwise(mx)
@@ -129,15 +128,14 @@ def equal_width_histogram(
     edge_table = edge_table.select(*keys, "_edges", _interval_labels(F.col("_edges"), bins).alias("_labels"))
     # One row per group, joined on the group keys (the runtime planner broadcasts it when it is
     # small); without groups the single row of edges enters as a scalar subquery.
-    assigned = vals.select(*keys, v.cast("double").alias("_x"))
     if keys:
-        assigned = assigned.join(edge_table.select(*keys, "_edges"), keys, "inner")
+        assigned = vals.join(edge_table.select(*keys, "_edges"), keys, "inner")
     else:
-        assigned = assigned.select("*", edge_table.select("_edges").scalar().alias("_edges"))
+        assigned = vals.select("*", edge_table.select("_edges").scalar().alias("_edges"))
     bin_no = F.lit(1)
     for i in range(1, bins):
         bin_no = bin_no + (F.col("_x") > F.col("_edges")[i]).cast("int")
-    counts = assigned.groupBy(*keys, bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count))
+    counts = assigned.groupBy(*keys, bin_no.alias("bin")).agg(F.sum("_k").alias(count))
     all_bins = edge_table.select(
         *keys,
         F.posexplode(F.arrays_zip(F.slice("_edges", 1, bins).alias("lower"), F.slice("_edges", 2, bins).alias("upper"), F.col("_labels").alias("label"))).alias("_i", "_b"),

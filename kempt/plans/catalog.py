@@ -20,7 +20,7 @@ def table_queries() -> dict[str, Query]:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
-                    and name not in ("listings", "cleaned", "postings"):
+                    and name not in ("listings", "cleaned", "postings", "salaries"):
                 out[name] = fn
     out["stream_clean_listings"] = stream_listings.stream_clean_listings
     out["stream_dedup_listings"] = stream_listings.stream_dedup_listings

@@ -18,8 +18,9 @@ from kempt.operators import profiling
 from kempt.operators.cleaning import fill_within_group, impute_group_median
 from kempt.plans import jobs as J
 from kempt.plans import posting_trends as trends
-from kempt.session import materialize, spread_for_cpu
+from kempt.session import spread_for_cpu
 from kempt.sources.tables import read_table
+from kempt.stored import stored
 
 TABLE = "job_postings"
 
@@ -33,9 +34,8 @@ def _to_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned postings, materialised: reports read them several times (bounds and values
-    of a histogram, counts and medians of a summary), so the lineage is cut once here."""
-    return materialize(J.clean_jobs(postings(spark, tables_dir), materialize=materialize))
+    """The cleaned postings, stored for reports that read them several times."""
+    return stored(clean_jobs(spark, tables_dir))
 
 
 def _tags(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
@@ -51,12 +51,15 @@ def _companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("company", lenient_number("company_rating").alias("company_rating"), _coerce_year("company_founded").alias("company_founded"))
 
 
-def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept postings' pay units and imputed salaries, without the tags and facts of a full cleaning."""
-    kept = J.drop_blank_company(_to_tag(spark, tables_dir).select("company", "job_title", "job_description", "salary_estimate"))
+def salaries(spark: SparkSession, tables_dir: str, *columns: str, **rules) -> DataFrame:
+    """Kept postings' pay units and imputed salaries, with ``columns`` and the tags that ``rules`` name
+    but without the rest of a full cleaning."""
+    kept = J.drop_blank_company(_to_tag(spark, tables_dir))
+    if rules:
+        kept = with_tags(kept, "job_description", rules)
     rows = J.parse_salary(kept.withColumn("experience_level", first_match("job_description", EXPERIENCE_RULES)))
-    rows = materialize(rows.select(*J.IMPUTE_KEYS, "salary_estimate", "salary_unit"))
-    return materialize(impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).select("experience_level", "salary_estimate", "salary_unit"))
+    rows = stored(rows.select(*J.IMPUTE_KEYS, "salary_estimate", "salary_unit", *columns, *rules))
+    return impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).drop("job_title")
 
 
 def posting_dedup(spark, tables_dir):
@@ -143,19 +146,17 @@ def parse_description(spark, tables_dir):
 
 def impute_salary(spark, tables_dir):
     """Kept postings with their salary imputed from (company, job_title, experience_level) peers."""
-    kept = J.drop_blank_company(_to_tag(spark, tables_dir))
-    rows = J.parse_salary(kept.withColumn("experience_level", first_match("job_description", EXPERIENCE_RULES)))
-    rows = rows.select("row_id", *J.IMPUTE_KEYS, "salary_estimate")
-    return impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).select("row_id", "salary_estimate")
+    return salaries(spark, tables_dir, "row_id").select("row_id", "salary_estimate")
 
 
 def fill_within_company(spark, tables_dir):
-    kept = J.drop_blank_company(postings(spark, tables_dir)).select("row_id", "company", *J.COMPANY_FACTS)
+    kept = stored(J.drop_blank_company(postings(spark, tables_dir)).select("row_id", "company", *J.COMPANY_FACTS))
     return fill_within_group(kept, J.COMPANY_FACTS, "company", "row_id").select("row_id", *J.COMPANY_FACTS)
 
 
 def clean_jobs(spark, tables_dir):
-    return cleaned(spark, tables_dir)
+    """The cleaned job-posting table."""
+    return J.clean_jobs(postings(spark, tables_dir), store=stored)
 
 
 def experience_distribution(spark, tables_dir):
@@ -163,23 +164,23 @@ def experience_distribution(spark, tables_dir):
 
 
 def job_type_distribution(spark, tables_dir):
-    return J.job_type_distribution(materialize(_tags(spark, tables_dir, job_type=JOB_TYPE_RULES)))
+    return J.job_type_distribution(stored(_tags(spark, tables_dir, job_type=JOB_TYPE_RULES)))
 
 
 def benefits_distribution(spark, tables_dir):
-    return J.benefits_distribution(materialize(_tags(spark, tables_dir, benefits=BENEFIT_RULES)))
+    return J.benefits_distribution(stored(_tags(spark, tables_dir, benefits=BENEFIT_RULES)))
 
 
 def skills_by_experience(spark, tables_dir):
-    return J.skills_by_experience(materialize(_tags(spark, tables_dir, skills=SKILL_RULES)))
+    return J.skills_by_experience(stored(_tags(spark, tables_dir, skills=SKILL_RULES)))
 
 
 def salary_stats_by_unit(spark, tables_dir):
-    return J.salary_stats_by_unit(_salaries(spark, tables_dir))
+    return J.salary_stats_by_unit(stored(salaries(spark, tables_dir)))
 
 
 def salary_summary(spark, tables_dir):
-    return J.salary_summary(_salaries(spark, tables_dir))
+    return J.salary_summary(stored(salaries(spark, tables_dir)))
 
 
 def company_summary(spark, tables_dir):
@@ -187,19 +188,19 @@ def company_summary(spark, tables_dir):
 
 
 def jobs_summary(spark, tables_dir):
-    return J.company_summary(_companies(spark, tables_dir)).unionByName(J.salary_summary(_salaries(spark, tables_dir)))
+    return J.company_summary(_companies(spark, tables_dir)).unionByName(J.salary_summary(stored(salaries(spark, tables_dir))))
 
 
 def salary_distribution(spark, tables_dir):
-    return J.salary_distribution(_salaries(spark, tables_dir))
+    return J.salary_distribution(stored(salaries(spark, tables_dir)))
 
 
 def salary_distribution_by_level(spark, tables_dir):
-    return J.salary_distribution_by_level(_salaries(spark, tables_dir))
+    return J.salary_distribution_by_level(stored(salaries(spark, tables_dir)))
 
 
 def top_skills(spark, tables_dir):
-    return J.top_skills(materialize(_tags(spark, tables_dir, skills=SKILL_RULES)))
+    return J.top_skills(stored(_tags(spark, tables_dir, skills=SKILL_RULES)))
 
 
 def top_companies(spark, tables_dir):
@@ -207,15 +208,16 @@ def top_companies(spark, tables_dir):
 
 
 def salary_by_skill(spark, tables_dir):
-    return J.salary_by_skill(cleaned(spark, tables_dir))
+    return J.salary_by_skill(stored(salaries(spark, tables_dir, skills=SKILL_RULES)))
 
 
 def salary_by_sector(spark, tables_dir):
-    return J.salary_by_sector(cleaned(spark, tables_dir))
+    rows = salaries(spark, tables_dir, "row_id", "company_sector")
+    return J.salary_by_sector(stored(fill_within_group(rows, ["company_sector"], "company", "row_id")))
 
 
 def approx_salary_quantiles(spark, tables_dir):
-    return J.approx_salary_quantiles(_salaries(spark, tables_dir))
+    return J.approx_salary_quantiles(salaries(spark, tables_dir))
 
 
 def data_types(spark, tables_dir):

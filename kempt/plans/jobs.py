@@ -4,9 +4,9 @@ fill of company facts, and the job reports.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kempt.functions.dates import normalize_date
@@ -16,7 +16,7 @@ from kempt.functions.tagging import first_match, with_tags
 from kempt.functions.text import blank_to_null, clean_company
 from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE_RULES, SKILL_RULES
 from kempt.operators.cleaning import drop_columns, fill_within_group, impute_group_median
-from kempt.operators.profiling import basic_info, data_types, missing_by_column, numeric_stats
+from kempt.operators.profiling import basic_info, data_types, missing_by_column, null_counts, numeric_stats, one_row
 from kempt.operators.reporting import (
     equal_width_histogram,
     exploded_counts,
@@ -118,22 +118,20 @@ def tag_postings(df: DataFrame) -> DataFrame:
 def clean_jobs(
     df: DataFrame,
     order_by: Sequence[str] | str = ORDER,
-    materialize=None,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Cleaned job-posting table (no dedup: repeated postings stay).
 
     Row-local parsing and tagging first; then the salary imputation, which groups on
     (company, job_title, experience_level), and the company-fact fill, which groups on the
-    cleaned company in ``order_by`` order.  ``materialize``, when given, is applied to the
-    tagged rows (for example ``DataFrame.checkpoint``) so the regex work, by far the most
-    expensive step, runs once although imputation reads the rows twice.
+    cleaned company in ``order_by`` order.  ``store`` keeps the tagged rows (``kempt.stored``), so that
+    the regex work, by far the most expensive step, runs once although three steps follow: medians and the
+    summary of company facts, each from their own columns, and the rows themselves.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    tagged = tag_postings(df)
-    if materialize is not None:
-        tagged = materialize(tagged)
-    imputed = impute_group_median(tagged, "salary_estimate", IMPUTE_KEYS)
-    filled = fill_within_group(imputed, COMPANY_FACTS, "company", order)
+    tagged = store(tag_postings(df))
+    filled = fill_within_group(tagged, COMPANY_FACTS, "company", order)
+    filled = impute_group_median(filled, "salary_estimate", IMPUTE_KEYS, donors=tagged)
     passthrough = [c for c in filled.columns if c not in CLEAN_COLUMNS and c not in order]
     return filled.select(*order, *CLEAN_COLUMNS, *passthrough)
 
@@ -167,13 +165,21 @@ def salary_summary(clean: DataFrame) -> DataFrame:
     return joined.select(F.inline(metrics))
 
 
-def company_summary(clean: DataFrame) -> DataFrame:
-    """Avg and Median Company Rating, Earliest and Latest Founded; metrics without data omitted."""
-    sums = clean.agg(
+def company_sums() -> list[Column]:
+    """The aggregates of ``company_summary`` that need no order."""
+    return [
         F.avg("company_rating").alias("avg_rating"),
         F.min("company_founded").alias("earliest"),
         F.max("company_founded").alias("latest"),
-    )
+    ]
+
+
+def company_summary(clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Avg and Median Company Rating, Earliest and Latest Founded; metrics without data omitted.
+
+    ``sums``: a row with ``company_sums`` if they are known already.
+    """
+    sums = sums or clean.agg(*company_sums())
     med = exact_quantiles(clean.select("company_rating"), "company_rating", [0.5], None, ["median_rating"])
     joined = sums.select("*", med.select("median_rating").scalar().alias("median_rating"))
     return metric_rows(
@@ -188,9 +194,9 @@ def company_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def jobs_summary(clean: DataFrame) -> DataFrame:
+def jobs_summary(clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Company metrics followed by the per-unit salary metrics (a union keeping every row)."""
-    return company_summary(clean).unionByName(salary_summary(clean))
+    return company_summary(clean, sums).unionByName(salary_summary(clean))
 
 
 def top_skills(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -322,16 +328,18 @@ def jobs_report(clean: DataFrame, order_by: Sequence[str] | str = ORDER) -> dict
     """Every job report section, by name, each a lazy DataFrame over ``clean``.
 
     Numeric_Stats leaves out salary_estimate, which mixes units; it is described per unit in
-    Salary_Stats_By_Unit instead.  Sections with a ``salary_unit`` column are per-unit.
+    Salary_Stats_By_Unit instead.  Sections with a ``salary_unit`` column are per-unit.  Counts and
+    sums of whole columns are taken here in one pass for all sections that show them.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
+    totals = one_row(clean, [*null_counts(clean, order), *company_sums()])
     return {
-        "Basic_Info": basic_info(clean, order),
+        "Basic_Info": basic_info(clean, order, totals),
         "Data_Types": data_types(clean, order),
         "Numeric_Stats": numeric_stats(clean, [*order, "salary_estimate"]),
         "Salary_Stats_By_Unit": salary_stats_by_unit(clean),
-        "Missing_By_Column": missing_by_column(clean, order),
-        "Business_Summary": jobs_summary(clean),
+        "Missing_By_Column": missing_by_column(clean, order, totals),
+        "Business_Summary": jobs_summary(clean, totals),
         "Top_Skills": top_skills(clean),
         "Experience_Distribution": experience_distribution(clean),
         "JobType_Distribution": job_type_distribution(clean),

@@ -14,7 +14,8 @@ from kempt.functions.tagging import with_tags
 from kempt.functions.vocabulary import SKILL_RULES
 from kempt.operators.reporting import exploded_counts
 from kempt.plans.jobs import drop_blank_company
-from kempt.session import materialize, spread_for_cpu
+from kempt.session import spread_for_cpu
+from kempt.stored import stored
 
 
 def _with_neighbours(rows: DataFrame, order_by: str, reach: int) -> DataFrame:
@@ -24,7 +25,7 @@ def _with_neighbours(rows: DataFrame, order_by: str, reach: int) -> DataFrame:
     Guests come from the first and last rows of the ranges, whose number follows the number of
     ranges and not of rows; only those are ordered in one place.
     """
-    ranged = materialize(rows.repartitionByRange(order_by).withColumn("part", F.spark_partition_id()))
+    ranged = stored(rows.repartitionByRange(order_by).withColumn("part", F.spark_partition_id()))
     inside = Window.partitionBy("part")
     from_start, from_end = (F.row_number().over(inside.orderBy(o)) for o in (F.asc(order_by), F.desc(order_by)))
     first = ranged.withColumn("at", from_start).where(F.col("at") <= reach).select(*rows.columns, "part", (F.col("at") == 1).alias("first"), F.lit(False).alias("last"))
@@ -84,6 +85,6 @@ def skill_demand_by_month(df: DataFrame) -> DataFrame:
     """
     kept = drop_blank_company(spread_for_cpu(df.select("company", "job_description", "dates")))
     dated = kept.withColumn("month", F.substring(normalize_date("dates"), 1, 7)).where("month IS NOT NULL")
-    tagged = materialize(with_tags(dated, "job_description", {"skills": SKILL_RULES}).select("month", "skills"))
+    tagged = stored(with_tags(dated, "job_description", {"skills": SKILL_RULES}).select("month", "skills"))
     months = tagged.groupBy("month").agg(F.count("*").alias("_all"))
     return exploded_counts(tagged, "skills", "Skill", by="month").join(months, "month").select("month", "Skill", "Count", (F.col("Count") / F.col("_all")).alias("Share"))

@@ -13,8 +13,8 @@ from kempt.operators.cleaning import dedup_keep_first as _dedup
 from kempt.operators.cleaning import drop_priceless as _drop_priceless
 from kempt.operators.cleaning import price_cross_fill as _cross_fill
 from kempt.plans import products as P
-from kempt.session import materialize
 from kempt.sources.tables import read_table
+from kempt.stored import stored
 
 TABLE = "product_listings"
 
@@ -23,9 +23,9 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned products, materialised once, since reports read them several times."""
-    return materialize(P.clean_products(listings(spark, tables_dir)))
+def cleaned(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The cleaned products' row_id and ``columns`` (default: all), stored for reports that read them several times."""
+    return stored(clean_products(spark, tables_dir).select("row_id", *(columns or P.CLEAN_COLUMNS)))
 
 
 def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,39 +84,39 @@ def listing_price_changes(spark, tables_dir):
 
 def clean_products(spark, tables_dir):
     """The cleaned product table."""
-    return cleaned(spark, tables_dir).select("row_id", *P.CLEAN_COLUMNS)
+    return P.clean_products(listings(spark, tables_dir)).select("row_id", *P.CLEAN_COLUMNS)
 
 
 def product_summary(spark, tables_dir):
-    return P.product_summary(cleaned(spark, tables_dir))
+    return P.product_summary(cleaned(spark, tables_dir, *P.SUMMARY_COLUMNS))
 
 
 def category_business_summary(spark, tables_dir):
-    return P.category_business_summary(cleaned(spark, tables_dir))
+    return P.category_business_summary(cleaned(spark, tables_dir, "main_category", "sub_category", *P.SUMMARY_COLUMNS))
 
 
 def price_distribution(spark, tables_dir):
-    return P.price_distribution(cleaned(spark, tables_dir))
+    return P.price_distribution(cleaned(spark, tables_dir, "actual_price"))
 
 
 def category_price_distribution(spark, tables_dir):
-    return P.category_price_distribution(cleaned(spark, tables_dir))
+    return P.category_price_distribution(cleaned(spark, tables_dir, "sub_category", "actual_price"))
 
 
 def max_discount_product(spark, tables_dir):
-    return P.max_discount_product(cleaned(spark, tables_dir))
+    return P.max_discount_product(clean_products(spark, tables_dir))
 
 
 def best_selling(spark, tables_dir):
-    return P.best_selling(cleaned(spark, tables_dir))
+    return P.best_selling(clean_products(spark, tables_dir))
 
 
 def top5_revenue(spark, tables_dir):
-    return P.top5_revenue(cleaned(spark, tables_dir))
+    return P.top5_revenue(clean_products(spark, tables_dir))
 
 
 def category_top5_revenue(spark, tables_dir):
-    return P.category_top5_revenue(cleaned(spark, tables_dir))
+    return P.category_top5_revenue(clean_products(spark, tables_dir))
 
 
 def basic_info(spark, tables_dir):
@@ -124,11 +124,11 @@ def basic_info(spark, tables_dir):
 
 
 def numeric_stats(spark, tables_dir):
-    return profiling.numeric_stats(cleaned(spark, tables_dir))
+    return profiling.numeric_stats(cleaned(spark, tables_dir, *P.MEASURES))
 
 
 def approx_numeric_stats(spark, tables_dir):
-    return profiling.numeric_stats(cleaned(spark, tables_dir), approximate=True)
+    return profiling.numeric_stats(clean_products(spark, tables_dir), approximate=True)
 
 
 def profile_describe(spark, tables_dir):

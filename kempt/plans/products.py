@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kempt.functions.money import split_currency
 from kempt.functions.numbers import lenient_number, parse_count
 from kempt.operators.cleaning import dedup_keep_first, drop_priceless, price_cross_fill
-from kempt.operators.profiling import basic_info, data_types, missing_by_column, numeric_stats
+from kempt.operators.profiling import basic_info, data_types, missing_by_column, null_counts, numeric_stats, one_row
 from kempt.operators.reporting import equal_width_histogram, metric_rows, ranked_top, ranked_top_per_group
 from kempt.operators.stats import exact_quantiles
 
@@ -27,6 +27,9 @@ REQUIRED_COLUMNS = ["name", "ratings", "no_of_ratings", "discount_price", "actua
 CLEAN_COLUMNS = RAW_COLUMNS + [
     "type_currency", "discount_percentage", "potential_revenue", "potential_loss_from_discount",
 ]
+#: The columns with numbers, and those that the business summary needs.
+MEASURES = ["ratings", "no_of_ratings", "discount_price", "actual_price", *CLEAN_COLUMNS[-3:]]
+SUMMARY_COLUMNS = ["actual_price", *CLEAN_COLUMNS[-3:]]
 ORDER = ("row_id",)
 
 
@@ -126,14 +129,22 @@ def listing_price_changes(df: DataFrame, order_by: Sequence[str] | str = ORDER)
 # ---------------------------------------------------------------- reports over clean_products
 
 
-def product_summary(clean: DataFrame) -> DataFrame:
-    """Avg Price, Median Price, Avg Discount %, Total Potential Revenue, Total Potential Loss (Discount)."""
-    sums = clean.agg(
+def summary_sums() -> list[Column]:
+    """The aggregates of ``product_summary`` that need no order."""
+    return [
         F.avg("actual_price").alias("avg_price"),
         F.avg("discount_percentage").alias("avg_discount"),
         F.coalesce(F.sum("potential_revenue"), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.sum("potential_loss_from_discount"), F.lit(0.0)).alias("loss"),
-    )
+    ]
+
+
+def product_summary(clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Avg Price, Median Price, Avg Discount %, Total Potential Revenue, Total Potential Loss (Discount).
+
+    ``sums``: a row with ``summary_sums`` if they are known already.
+    """
+    sums = sums or clean.agg(*summary_sums())
     med = exact_quantiles(clean.select("actual_price"), "actual_price", [0.5], None, ["median_price"])
     # One row each; the median enters as a scalar subquery, NULL when the input has no prices.
     joined = sums.select("*", med.select("median_price").scalar().alias("median_price"))
@@ -215,14 +226,18 @@ def category_top5_revenue(clean: DataFrame, order_by: Sequence[str] | str = ORDE
 
 
 def product_report(clean: DataFrame, order_by: Sequence[str] | str = ORDER) -> dict[str, DataFrame]:
-    """Every product report section, by name, each a lazy DataFrame over ``clean``."""
+    """Every product report section, by name, each a lazy DataFrame over ``clean``.
+
+    Counts and sums of whole columns are taken here in one pass for all sections that show them.
+    """
     order = _order_cols(order_by)
+    totals = one_row(clean, [*null_counts(clean, order), *summary_sums()])
     return {
-        "Basic_Info": basic_info(clean, order),
+        "Basic_Info": basic_info(clean, order, totals),
         "Data_Types": data_types(clean, order),
         "Numeric_Stats": numeric_stats(clean, order),
-        "Missing_By_Column": missing_by_column(clean, order),
-        "Business_Summary": product_summary(clean),
+        "Missing_By_Column": missing_by_column(clean, order, totals),
+        "Business_Summary": product_summary(clean, totals),
         "Max_Discount_Product": max_discount_product(clean, order),
         "Best_Selling": best_selling(clean, order),
         "Top5_Revenue": top5_revenue(clean, order),
