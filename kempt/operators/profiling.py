@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kempt.operators.stats import approx_describe_stats, describe_stats, metric_rows, unpivot_numeric
+from kempt.functions.numbers import lenient_number
+from kempt.operators.stats import approx_describe_stats, describe_counted, describe_stats, metric_rows, unpivot_numeric
+from kempt.stored import stored
 
 ORDER_COLUMNS = ("row_id",)
 NUMERIC_TYPES = ("double", "float", "bigint", "int", "smallint", "tinyint")
@@ -92,6 +94,34 @@ def profile_head(df: DataFrame, order_by: Sequence[str] | str = ORDER_COLUMNS, n
     return df.orderBy(*order).limit(n)
 
 
+def _per_value(df: DataFrame, cols: Sequence[str], order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """For every distinct value of each column (_place): its number of rows (_k), the first row with it
+    (_first) and the number that it reads as.  A value goes by its 128-bit hash, so no text is shuffled."""
+    value = F.col("_value")
+    cells = df.select(*group, _first_row(order).alias("_at"), F.posexplode(F.array(*[F.col(_q(c)).cast("string") for c in cols])).alias("_place", "_value"))
+    keys = [*group, "_place", F.xxhash64("_value").alias("_one"), F.xxhash64(F.lit(1), "_value").alias("_two")]
+    return cells.where(value.isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_k"), F.min("_at").alias("_first"), F.min(lenient_number(value)).alias("number")
+    )
+
+
+def _first_row(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(_q(c)) for c in order]) if len(order) > 1 else F.col(_q(order[0]))
+
+
+def _describe_texts(df: DataFrame, per_value: DataFrame, cols: Sequence[str], order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """count, unique, top and freq of each column that has values.  Only the first row with the most frequent value
+    is looked up again for its text."""
+    keys = [*group, "_place"]
+    best = per_value.groupBy(*keys).agg(
+        F.sum("_k").alias("count"), F.count(F.lit(1)).alias("unique"), F.min(F.struct((-F.col("_k")).alias("k"), F.col("_first").alias("row"))).alias("_best")
+    )
+    best = best.select(*keys, "count", "unique", (-F.col("_best.k")).alias("freq"), F.col("_best.row").alias("_at"))
+    rows = df.select(*group, _first_row(order).alias("_at"), F.array(*[F.col(_q(c)).cast("string") for c in cols]).alias("_values"))
+    found = rows.join(best if group else F.broadcast(best), [*group, "_at"])  # without groups, a row for each column
+    return found.groupBy(*keys, "count", "unique", "freq").agg(F.min(F.get("_values", "_place")).alias("top"))
+
+
 def profile_describe(
     df: DataFrame,
     exclude: Sequence[str] = ORDER_COLUMNS,
@@ -100,36 +130,37 @@ def profile_describe(
     """column, count, unique, top and freq for every column, values compared as exact text.
 
     ``top`` is the most frequent non-null value; ties go to the value seen first in
-    ``order_by`` order.  One unpivot and one aggregation on (column, value), combined map-side.
+    ``order_by`` order, which numbers the rows.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     cols = _columns(df, exclude)
-    first = F.struct(*[F.col(_q(o)) for o in order]) if len(order) > 1 else F.col(_q(order[0]))
-    pairs = df.select(
-        first.alias("_ord"),
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(_q(c)).cast("string").alias("value")) for c in cols])
-        ).alias("_p"),
-    ).select("_p.column", "_p.value", "_ord")
-    per_value = pairs.where(F.col("value").isNotNull()).groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("_k"), F.min("_ord").alias("_first")
-    )
-    per_column = per_value.groupBy("column").agg(
-        F.sum("_k").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min_by(F.col("value"), F.struct((-F.col("_k")).alias("k"), F.col("_first").alias("f"))).alias("top"),
-        F.max("_k").alias("freq"),
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return (
-        names.join(per_column, "column", "left")
-        .select(
-            "column",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("unique"),
-            "top",
-            F.col("freq").cast("bigint").alias("freq"),
-        )
+    described = _describe_texts(df, _per_value(df, cols, order).drop("number"), cols, order)
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_place int, column string")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return names.join(described, "_place", "left").select("column", zero("count"), zero("unique"), "top", "freq")
+
+
+def profile_inferred(df: DataFrame, group: Sequence[str], order_by: Sequence[str] | str) -> DataFrame:
+    """Describes every text column in each group by what it holds: numbers or text.
+
+    A column is of kind ``number`` in a group if all its non-null values read as numbers, also if it has none;
+    then it has mean, std, min, p25, p50, p75 and max.  A column of kind ``text`` has unique, top and freq as in
+    ``profile_describe``.  Returns the group's columns, column, kind, count and the statistics.  ``df`` is read
+    twice, so store it if it is costly.
+    """
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    cols = _columns(df, [*group, *order])
+    keys = [*group, "_place"]
+    per_value = stored(_per_value(df, cols, order, group))
+    kinds = per_value.groupBy(*keys).agg(F.bool_and(F.col("number").isNotNull()).alias("_numbers"))
+    texts = _describe_texts(df, per_value.join(kinds.where("NOT _numbers"), keys, "left_semi"), cols, order, group)
+    numbers = describe_counted(per_value.join(kinds.where("_numbers"), keys, "left_semi"), "number", "_k", keys)
+    found = texts.withColumn("kind", F.lit("text")).unionByName(numbers.withColumn("kind", F.lit("number")), allowMissingColumns=True)
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_place int, column string")
+    every = df.select(*group).distinct().withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1)))).join(F.broadcast(names), "_place")
+    return every.join(found, keys, "left").select(
+        *group, "column", F.coalesce("kind", F.lit("number")).alias("kind"), F.coalesce("count", F.lit(0)).alias("count"),
+        "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

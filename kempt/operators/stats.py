@@ -61,15 +61,19 @@ def exact_quantiles(
     probs: Sequence[float],
     keys: Sequence[str] | str | None = None,
     names: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group: the group keys, ``n`` (non-null count) and one column per quantile."""
+    """One row per group: the group keys, ``n`` (non-null count) and one column per quantile.
+
+    ``weight``: the column with the number of times that a row counts, instead of once.
+    """
     keys = _names(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value)
     counted = (
         df.where(v.isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_k"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_k"))
         .withColumn("_band", value_band(v))
     )
     band = [*keys, "_band"]
@@ -135,6 +139,16 @@ def describe_stats(
     return joined.select(*keys, "count", "mean", "std", "min", *quantile_names, "max")
 
 
+def describe_counted(df: DataFrame, value: str, weight: str, keys: Sequence[str]) -> DataFrame:
+    """As ``describe_stats`` for rows that each stand for ``weight`` equal values."""
+    v, k = F.col(value), F.col(weight)
+    sums = df.groupBy(*keys).agg(F.sum(k).alias("count"), (F.sum(v * k) / F.sum(k)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
+    squares = df.join(sums, list(keys)).groupBy(*keys).agg(F.sum((v - F.col("mean")) ** 2 * k).alias("_squares"))
+    quartiles = exact_quantiles(df, value, [0.25, 0.5, 0.75], keys, ["p25", "p50", "p75"], weight).drop("n")
+    std = F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("std")
+    return sums.join(squares, list(keys)).join(quartiles, list(keys)).select(*keys, "count", "mean", std, "min", "p25", "p50", "p75", "max")
+
+
 def approx_describe_stats(
     df: DataFrame,
     value: str,
