@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,25 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(folder: str) -> Callable[[str], list[int]]:
+    """Reads the vocabulary and returns what encodes a text with it."""
+    fast, slow = encoder(folder), []
+
+    def ids(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on some hundred thousand blanks in a row
+            if not slow:
+                import tokenizers
+
+                slow.append(tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
+                slow[0].no_truncation()
+                slow[0].no_padding()
+            return slow[0].encode(text, add_special_tokens=False).ids
+
+    return ids
+
+
 def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each piece (1 to ``room`` long); longer pieces go first, ties in order."""
     size = 1 << max(0, int(len(lengths) - 1).bit_length())
@@ -61,11 +80,11 @@ def pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer_dir)
+        encode = token_ids(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), 0], "<u2")
+                ids = np.array([*encode(text.as_py() or ""), 0], "<u2")
                 for start in range(0, len(ids), SEQUENCE):
                     piece = ids[start : start + SEQUENCE]
                     rows.append((doc_id, start, len(piece), piece.tobytes(), len(ids)))

@@ -25,7 +25,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _QUAD = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?: ?(?:number|no\.?|nr\.?))?(?: ?[:#=]| is)? ?((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]+(?:[ -]?[0-9]+)*))(?![A-Za-z0-9])", re.IGNORECASE)
+_NUMBER = re.compile(r"(?: ?(?:number|no\.?|nr\.?))?(?: ?[:#=]| is)? ?((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]+(?:[ -][0-9]+)*))(?![A-Za-z0-9])", re.IGNORECASE)
 _LOGIN = re.compile(r"[^\s/:@?#]+:[^\s/@?#]+@[^\s/?#]+")
 _ZEROS = re.compile(r"[^0-9]")
 _LOWER = {c: c + 32 for c in range(65, 91)}

@@ -246,3 +246,15 @@ def test_a_text_with_many_copies_leaves_room_for_its_language(spark):
     new = [(i, text("abcde" if i % 2 else "vwxyz")) for i in range(20)]
     found = by_id(language.identify(spark.createDataFrame(new, "doc_id long, text string"), trees))
     assert all(found[i]["lang_pred"] == ("one" if i % 2 else "two") and found[i]["nats_per_byte"] < 2.5 for i, _ in new)
+
+
+def test_long_digit_runs_after_a_cue_end():
+    automaton = personal_data.anchors()
+    assert personal_data.find("account " + "1" * 10_000 + "a", automaton) == []
+    assert personal_data.find("account " + "12 " * 5000 + "x", automaton) == [(8, 15_007, "account")]
+
+
+def test_long_white_space_is_encoded():
+    ids = packing.token_ids(TOKENIZERS)
+    blanks = ids("a" + " " * 1_000_000 + "b")
+    assert blanks == [64, *[blanks[1]] * 999_999, blanks[-1]] and len(blanks) == 1_000_001
