@@ -13,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kempt.llm.hashing import chunks
 
 #: Different labelled texts per language that the trees are grown from, on average; chosen by hash.
 SAMPLE_DOCUMENTS = 1000
-#: Most frequent four-byte strings kept in the trees; rarer ones are coded in shorter contexts.
-MAX_STRINGS = 600_000
+#: Most frequent four-byte strings of each language kept in the trees; rarer ones are coded in shorter contexts.
+STRINGS = 150_000
 UNDETERMINED = "und"
 _TABLE_BITS = 21
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -137,7 +137,8 @@ def fit(labelled: DataFrame) -> Trees | None:
                 yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n.astype(np.int64))], ["string", "n"])
 
     seen = chosen.mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
-    seen = seen.orderBy(F.desc("n"), "string").limit(MAX_STRINGS).toPandas()
+    place = F.row_number().over(Window.partitionBy(F.shiftright("string", 32)).orderBy(F.desc("n"), "string"))
+    seen = seen.withColumn("place", place).where(F.col("place") <= STRINGS).toPandas()
     strings, at = np.unique((seen["string"].to_numpy() & 0xFFFFFFFF).astype(np.uint32), return_inverse=True)
     counts = np.zeros((len(strings), len(languages)))
     counts[at, seen["string"].to_numpy() >> 32] = seen["n"].to_numpy()
