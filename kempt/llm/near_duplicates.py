@@ -5,8 +5,10 @@
    dealt to hash ranges as packed arrays; each task combines its own equal signatures first, so
    that a very common one arrives once from each batch.  They name the set by its hash, so copies
    in different batches are one node and need no links.
-3. Sets connected by shared signatures form candidate groups.  A group is cut into blocks,
-   and every two blocks are compared exactly, in a task of their own, however large the group is.
+3. Sets connected by shared signatures form candidate groups.  A group is cut into blocks.  Each is
+   compared exactly within itself and with the group's first set, in a task of its own.  Sets that this links to the
+   first one need no more; only the rest is compared with all blocks.  So a large group of near copies
+   takes work in proportion to its size.
 4. Components of the links that held are the result.
 """
 
@@ -138,7 +140,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(rows: pa.Table, width: int, percent: int) -> pa.Table:
-    """Exact links between the two blocks of a cell, or within its only one."""
+    """Exact links between the two sides of a cell, or within its only one."""
     side, ids = rows["side"].to_numpy(), rows["doc_id"].to_numpy()
     sets = [x for _, x in shingle_sets(rows["text"].combine_chunks(), width)]
     first = np.flatnonzero(side != 1)
@@ -174,24 +176,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     groups = components(met).join(heads, F.col("node") == F.col("one"))
     groups = materialize(groups.select(F.col("head").alias("node"), "component"))
     blocks = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (
-        groups.join(blocks, "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    )
-    texts = docs.join(groups.join(blocks, "component", "left_semi").select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    def compare(rows: pa.Table) -> pa.Table:
-        return _compare(rows, width, percent)
-
-    compared = (
-        texts.join(cells, texts.doc_id == cells.node)
-        .select("component", "i", "j", "side", "doc_id", "text")
-        .groupBy("component", "i", "j")
-        .applyInArrow(compare, "a long, b long")
-    )
+    members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def compare(cells: DataFrame) -> DataFrame:
+        both = texts.join(cells, texts.doc_id == cells.node).select("component", "i", "j", "side", "doc_id", "text")
+        return both.groupBy("component", "i", "j").applyInArrow(lambda rows: _compare(rows, width, percent), "a long, b long")
+
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    zero, one = F.lit(0), F.lit(1)
+    first = members.groupBy("component", "blocks").agg(F.min("node").alias("node"))
+    guests = first.select("node", "component", each("blocks").alias("i")).join(members.select("node", F.col("own").alias("i")), ["node", "i"], "left_anti")
+    within = members.select("node", "component", F.col("own").alias("i")).unionByName(guests)
+    near = materialize(compare(within.select("node", "component", "i", zero.alias("j"), zero.alias("side"))))
+
+    settled = near.join(first.select(F.col("node").alias("b")), "b", "left_semi").select(F.col("a").alias("node"))
+    rest = members.where("blocks > 1").join(settled.union(first.select("node")).distinct(), "node", "left_anti")
+    rest_blocks = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rests"))
+    rest = materialize(rest.join(rest_blocks, "component").withColumn("j", F.pmod(F.xxhash64("node", one), F.col("rests")).cast("int")))
+    others = members.join(rest_blocks, "component").select("node", "component", F.col("own").alias("i"), each("rests").alias("j"), zero.alias("side"))
+    compared = near.union(compare(others.union(rest.select("node", "component", each("blocks").alias("i"), "j", one.alias("side")))))
     found = components(compared.union(copies))
     return described.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

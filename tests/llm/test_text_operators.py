@@ -51,8 +51,9 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-@pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5)])
-def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, width):
+@pytest.mark.parametrize(("percent", "width", "block"), [(85, 4, 256), (80, 5, 256), (60, 1, 3)])
+def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, width, block, monkeypatch):
+    monkeypatch.setattr("kempt.llm.near_duplicates.BLOCK", block)
     sets = {}
     for i, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
