@@ -112,9 +112,12 @@ def impute_group_median(
     """
     keys = list(keys)
     v = F.col(value)
-    donors = (df if donors is None else donors).where(v > 0)
-    for k in keys:
-        donors = donors.where(F.col(k).isNotNull())
-    medians = exact_quantiles(donors.select(*keys, value), value, [0.5], keys, ["_median"]).drop("n")
+    medians = donor_medians(df if donors is None else donors, value, keys).drop("donors")
     joined = df.join(medians, keys, "left")
     return joined.withColumn(value, F.when(v > 0, v).otherwise(F.col("_median"))).select(*df.columns)
+
+
+def donor_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """The keys, donors and _median of every group with positive ``value``s: their number and exact median."""
+    positive = df.where(F.col(value) > 0).dropna(subset=list(keys)).select(*keys, value)
+    return exact_quantiles(positive, value, [0.5], keys, ["_median"]).withColumnRenamed("n", "donors")

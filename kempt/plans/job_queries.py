@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kempt.functions.dates import normalize_date as _normalize_date
+from kempt.functions.money import yearly_pay as _yearly_pay
 from kempt.functions.numbers import coerce_year as _coerce_year
 from kempt.functions.numbers import lenient_number
 from kempt.functions.tagging import first_match, tag_all, with_tags
@@ -18,6 +19,7 @@ from kempt.operators import profiling
 from kempt.operators.cleaning import fill_within_group, impute_group_median
 from kempt.plans import jobs as J
 from kempt.plans import posting_trends as trends
+from kempt.plans import skill_reports
 from kempt.session import spread_for_cpu
 from kempt.sources.tables import read_table
 from kempt.stored import stored
@@ -54,12 +56,36 @@ def _companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salaries(spark: SparkSession, tables_dir: str, *columns: str, **rules) -> DataFrame:
     """Kept postings' pay units and imputed salaries, with ``columns`` and the tags that ``rules`` name
     but without the rest of a full cleaning."""
+    rows = _own_salaries(spark, tables_dir, *columns, **rules)
+    return impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).drop("job_title")
+
+
+def _own_salaries(spark: SparkSession, tables_dir: str, *columns: str, **rules) -> DataFrame:
     kept = J.drop_blank_company(_to_tag(spark, tables_dir))
     if rules:
         kept = with_tags(kept, "job_description", rules)
     rows = J.parse_salary(kept.withColumn("experience_level", first_match("job_description", EXPERIENCE_RULES)))
-    rows = stored(rows.select(*J.IMPUTE_KEYS, "salary_estimate", "salary_unit", *columns, *rules))
-    return impute_group_median(rows, "salary_estimate", J.IMPUTE_KEYS).drop("job_title")
+    return stored(rows.select(*J.IMPUTE_KEYS, "salary_estimate", "salary_unit", *columns, *rules))
+
+
+def filled_values(spark, tables_dir):
+    """Salaries and company facts that cleaning took from other postings, with their origin."""
+    return J.filled_values(_own_salaries(spark, tables_dir, "row_id", *J.COMPANY_FACTS))
+
+
+def yearly_pay(spark, tables_dir):
+    """Advertised pay as a yearly range."""
+    return postings(spark, tables_dir).select("row_id", _yearly_pay("salary_estimate").alias("pay")).select("row_id", "pay.*")
+
+
+def skill_sets(spark, tables_dir):
+    """Combinations of skills that at least 1 % of the postings with skills ask for."""
+    return skill_reports.skill_sets(_tags(spark, tables_dir, skills=SKILL_RULES))
+
+
+def new_skills(spark, tables_dir):
+    """Terms that postings list beside known skills but that the list of skills lacks."""
+    return skill_reports.new_skills(postings(spark, tables_dir))
 
 
 def posting_dedup(spark, tables_dir):

@@ -15,7 +15,7 @@ from kempt.functions.numbers import coerce_year, lenient_number
 from kempt.functions.tagging import first_match, with_tags
 from kempt.functions.text import blank_to_null, clean_company
 from kempt.functions.vocabulary import BENEFIT_RULES, EXPERIENCE_RULES, JOB_TYPE_RULES, SKILL_RULES
-from kempt.operators.cleaning import drop_columns, fill_within_group, impute_group_median
+from kempt.operators.cleaning import donor_medians, drop_columns, fill_within_group, impute_group_median
 from kempt.operators.profiling import basic_info, data_types, missing_by_column, null_counts, numeric_stats, one_row
 from kempt.operators.reporting import (
     equal_width_histogram,
@@ -128,14 +128,44 @@ def clean_jobs(
     the regex work, by far the most expensive step, runs once although three steps follow: medians and the
     summary of company facts, each from their own columns, and the rows themselves.
     """
+    return complete_postings(store(tag_postings(df)), order_by)
+
+
+def complete_postings(tagged: DataFrame, order_by: Sequence[str] | str = ORDER) -> DataFrame:
+    """Tagged postings with missing salaries imputed and missing company facts filled."""
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    tagged = store(tag_postings(df))
     filled = fill_within_group(tagged, COMPANY_FACTS, "company", order)
     filled = impute_group_median(filled, "salary_estimate", IMPUTE_KEYS, donors=tagged)
     passthrough = [c for c in filled.columns if c not in CLEAN_COLUMNS and c not in order]
     return filled.select(*order, *CLEAN_COLUMNS, *passthrough)
 
 
+def filled_values(tagged: DataFrame, order_by: str = "row_id") -> DataFrame:
+    """Every value of ``clean_jobs`` that a posting lacked and took from others, with its origin.
+
+    ``tagged``: postings with the company, title and level, their own salary and their own company facts.
+    Returns ``order_by``, column (the one filled), amount or value (the filled salary or text), donors (how many
+    salaries the median is of; 1 for a text) and donor (the posting that a text was taken from).
+
+    Each fact is filled together with the posting it belongs to, so values and origins can't disagree.
+    """
+    own = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.col(order_by).alias("donor"))) for c in COMPANY_FACTS}
+    filled = fill_within_group(tagged.withColumns(own), COMPANY_FACTS, "company", order_by)
+    filled = filled.join(donor_medians(tagged, "salary_estimate", IMPUTE_KEYS), IMPUTE_KEYS, "left")
+
+    def entry(column: str, lacking: Column, **values: Column) -> Column:
+        kinds = {"amount": "double", "value": "string", "donors": "bigint", "donor": tagged.schema[order_by].dataType}
+        fields = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
+        return F.when(lacking, F.struct(F.lit(column).alias("column"), *fields))
+
+    advertised = F.coalesce(F.col("salary_estimate") > 0, F.lit(False))
+    found = [entry("salary_estimate", ~advertised & F.col("_median").isNotNull(), amount=F.col("_median"), donors=F.col("donors"))]
+    for c in COMPANY_FACTS:
+        fact = F.col(c)
+        found.append(entry(c, fact["donor"] != F.col(order_by), value=fact["value"], donors=F.lit(1), donor=fact["donor"]))
+    return filled.select(order_by, F.inline(F.array_compact(F.array(*found))))
+
+
 # ---------------------------------------------------------------- reports over clean_jobs
 
 
