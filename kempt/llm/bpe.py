@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kempt.llm.hashing import chunks
 from kempt.llm.lexicon import Lexicon, compile_lexicon
+from kempt.stored import stored, stored_for
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words in the lexicon.
@@ -98,7 +99,11 @@ def runs(values: np.ndarray, bound: np.ndarray, pick: np.ndarray) -> tuple[np.nd
 
 
 def frequent_words(docs: DataFrame, tokenizer_dir: str, n: int = WORDS) -> list[str]:
-    """The ``n`` words with the most occurrences in all documents; ties in order."""
+    """At most ``n`` words: all that recur often enough in all documents.
+
+    Words are first counted by how often they occur, in steps of a sixteenth of a doubling.  That gives the least
+    count with no more than ``n`` words at or above it, so that only those words reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = WordPieces(tokenizer_dir)
@@ -122,7 +127,15 @@ def frequent_words(docs: DataFrame, tokenizer_dir: str, n: int = WORDS) -> list[
         yield rows()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    with stored_for():
+        recurring = stored(counts.where("n > 1").withColumn("step", F.floor(F.log2("n") * 16).cast("int")))
+        least, words = 1 << 30, 0
+        for step, more in recurring.groupBy("step").count().orderBy(F.desc("step")).collect():  # at most 16 steps for each doubling
+            words += more
+            if words > n:
+                break
+            least = step
+        return [r["word"] for r in recurring.where(F.col("step") >= least).select("word").collect()]
 
 
 def ship_lexicon(docs: DataFrame, tokenizer_dir: str, words: list[str]) -> str:

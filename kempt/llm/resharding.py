@@ -8,6 +8,9 @@ costs nothing and moving costs its bytes.  Only shards that gain or lose anythin
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +18,10 @@ from pyspark.sql import Window
 
 from kempt.session import materialize
 
-#: Blocks that a shard's documents are dealt to by hash; they move as a whole.
+#: The least number of blocks that a shard's documents are dealt to by hash; they move as a whole.
 BLOCKS = 1024
+#: Bytes of a block in large shards, which have more blocks.
+BLOCK_BYTES = 256 << 20
 
 
 def transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -58,45 +63,58 @@ def transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int],
     return {k: v for k, v in flow.items() if k[0] != k[1] and v}
 
 
-def moves(blocks: list[tuple[int, int, int]], shards: int) -> dict[tuple[int, int], int]:
-    """New shard of each block (old shard, block, bytes) that moves.
+def shares(total: int, weights: Sequence[float]) -> list[int]:
+    """``total`` in whole parts in proportion to ``weights``."""
+    ends = [round(total * Fraction(w) / sum(map(Fraction, weights))) for w in accumulate(map(Fraction, weights))]
+    return [b - a for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def moves(blocks: list[tuple[int, int, int]], weights: Sequence[float]) -> dict[tuple[int, int], int]:
+    """New shard of each block (old shard, block, bytes) that moves; the new shards hold bytes in proportion to ``weights``.
 
     Blocks fill the flow's transfers from the largest down, each only where it brings both shards
-    nearer to their capacity, so that shards end within a fraction of a block of each other.
+    nearer to their capacity, so that shards end within a fraction of a block of it.  An old shard beyond the new
+    ones gives all its blocks away.
     """
-    sizes = [0] * shards
+    shards = len(weights)
+    sizes = [0] * max(shards, 1 + max((s for s, _, _ in blocks), default=0))
     for shard, _, size in blocks:
         sizes[shard] += size
-    total = sum(sizes)
-    capacities = [total * (i + 1) // shards - total * i // shards for i in range(shards)]
-    planned = transfers(sizes, capacities)
-    out, left = {}, dict(planned)
+    capacities = [*shares(sum(sizes), weights), *[0] * (len(sizes) - shards)]
+    left = transfers(sizes, capacities)
+    over = [size - capacity for size, capacity in zip(sizes, capacities, strict=True)]
+    where = {(shard, block): shard for shard, block, _ in blocks}
+
+    def move(key: tuple[int, int], size: int, to: int) -> None:
+        over[where[key]] -= size
+        over[to] += size
+        where[key] = to
+
     own: dict[int, list[tuple[int, int]]] = {}
     for shard, block, size in blocks:
         own.setdefault(shard, []).append((size, block))
     for shard, held in sorted(own.items()):
         for size, block in sorted(held, reverse=True):
             to = max((j for (i, j), v in left.items() if i == shard), key=lambda j: (left[shard, j], -j), default=None)
-            if to is not None and size and size <= left[shard, to]:
-                out[shard, block] = to
+            if to is not None and size <= left[shard, to]:
                 left[shard, to] -= size
-                sizes[shard], sizes[to] = sizes[shard] - size, sizes[to] + size
+                move((shard, block), size, to)
+            elif shard >= shards:
+                move((shard, block), size, min(range(shards), key=lambda i: over[i]))
     # what is smaller than any whole block that fits: single steps that shrink the largest gap
-    where = {(s, b): (out.get((s, b), s), size) for s, b, size in blocks}
     members: dict[int, list[tuple[int, tuple[int, int]]]] = {}
-    for key, (shard, size) in where.items():
-        members.setdefault(shard, []).append((size, key))
+    for shard, block, size in blocks:
+        members.setdefault(where[shard, block], []).append((size, (shard, block)))
     for _ in range(8 * shards):
-        high, low = max(range(shards), key=lambda i: sizes[i]), min(range(shards), key=lambda i: sizes[i])
-        gap = sizes[high] - sizes[low]
+        high, low = max(range(shards), key=lambda i: over[i]), min(range(shards), key=lambda i: over[i])
+        gap = over[high] - over[low]
         size, key = min(((s, k) for s, k in members.get(high, []) if 0 < s < gap), key=lambda x: (abs(gap - 2 * x[0]), x[1]), default=(0, None))
         if key is None:
             break
         members[high].remove((size, key))
         members.setdefault(low, []).append((size, key))
-        sizes[high], sizes[low] = sizes[high] - size, sizes[low] + size
-        out[key] = low
-    return {k: v for k, v in out.items() if v != k[0]}
+        move(key, size, low)
+    return {key: to for key, to in where.items() if to != key[0]}
 
 
 def size(text: str) -> Column:
@@ -108,58 +126,67 @@ def checksum(text: str) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")))
 
 
-def _in_blocks(docs: DataFrame, old_shard: Column) -> DataFrame:
-    """``docs`` with _old_shard, _size, _crc32 and _block."""
-    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(3)), F.lit(BLOCKS)).cast("int")
-    return docs.withColumns({"_old_shard": old_shard.cast("int"), "_size": size("text"), "_crc32": checksum("text"), "_block": block})
+def _sized(docs: DataFrame, old_shard: Column, *columns: Column) -> DataFrame:
+    """``columns`` of ``docs`` with _id, _old_shard, _size and _crc32."""
+    return docs.select(*columns, F.col("doc_id").alias("_id"), old_shard.cast("int").alias("_old_shard"), size("text").alias("_size"), checksum("text").alias("_crc32"))
 
 
-def _placed(docs: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+def _placed(docs: DataFrame, weights: Sequence[float]) -> tuple[DataFrame, set[int]]:
     """Rows in blocks with their new _shard and _begin, their block's first slot there; the shards that gain or lose any."""
-    sizes = docs.groupBy("_old_shard", "_block").agg(F.sum("_size"), F.count("*"))
-    blocks = [tuple(r) for r in sizes.collect()]  # at most shards x BLOCKS
-    moved = moves([r[:3] for r in blocks], shards)
-    begins, slots = [0] * shards, []
-    for shard, block, _, rows in sorted(blocks):
+    total = docs.agg(F.sum("_size")).first()[0] or 0
+    blocks = max(BLOCKS, total // (len(weights) * BLOCK_BYTES))
+    docs = docs.withColumn("_block", F.pmod(F.xxhash64(F.coalesce("_id", F.lit(-1)), F.lit(3)), F.lit(blocks)).cast("int"))
+    found = [tuple(r) for r in docs.groupBy("_old_shard", "_block").agg(F.sum("_size"), F.count("*")).collect()]  # one for each block
+    moved = moves([r[:3] for r in found], weights)
+    begins, slots = [0] * len(weights), []
+    for shard, block, _, rows in sorted(found):
         to = moved.get((shard, block), shard)
         slots.append((shard, block, to, begins[to]))
         begins[to] += rows
     places = docs.sparkSession.createDataFrame(slots, "_old_shard int, _block int, _shard int, _begin long")
-    return docs.join(F.broadcast(places), ["_old_shard", "_block"]), sorted({i for (old, _), to in moved.items() for i in (old, to)})
+    return docs.join(F.broadcast(places), ["_old_shard", "_block"]), {i for (old, _), to in moved.items() for i in (old, to)}
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
     """Placed rows with their _slot, in its order within each shard."""
     keys = ["_shard", "_old_shard", "_block"]
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "_crc32")) - 1
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("_id", "_crc32")) - 1
     return placed.repartitionByRange(*keys).withColumn("_slot", F.col("_begin") + within)
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> DataFrame:
+def _weights(shards: int | Sequence[float]) -> Sequence[float]:
+    return [1] * shards if isinstance(shards, int) else shards
+
+
+def reshard(docs: DataFrame, old_shard: Column, shards: int | Sequence[float] = 16) -> DataFrame:
     """Plans which documents move between shards so that all hold nearly equal bytes.
 
-    ``old_shard`` gives each document's present shard, from 0.  A document counts its UTF-8 bytes and one
+    ``old_shard`` gives each document's present shard, from 0; there may be more of them than ``shards``, the new number.
+    A list for ``shards`` gives the capacity of each new one, in any unit: bytes are shared in proportion.
+    A document counts its UTF-8 bytes and one
     more; a null text has none.  Returns doc_id, size, text_crc32, old_shard, shard and slot, its
     gapless place there.  Equal sizes, repeated rows and null ids are placed like any others.
     """
-    sized = materialize(_in_blocks(docs, old_shard).select("doc_id", "_size", "_crc32", "_old_shard", "_block"))
-    names = {"_size": "size", "_crc32": "text_crc32", "_old_shard": "old_shard", "_shard": "shard", "_slot": "slot"}
-    return _with_slots(_placed(sized, shards)[0]).select("doc_id", *[F.col(a).alias(b) for a, b in names.items()])
+    sized = materialize(_sized(docs, old_shard))
+    names = {"_id": "doc_id", "_size": "size", "_crc32": "text_crc32", "_old_shard": "old_shard", "_shard": "shard", "_slot": "slot"}
+    return _with_slots(_placed(sized, _weights(shards))[0]).select(*[F.col(a).alias(b) for a, b in names.items()])
 
 
-def rewrite(docs: DataFrame, old_shard: Column, folder: str, shards: int = 16) -> DataFrame:
+def rewrite(docs: DataFrame, old_shard: Column, folder: str, shards: int | Sequence[float] = 16) -> DataFrame:
     """Moves documents as ``reshard`` plans: writes each shard that gains or loses any as ``folder``/_shard=N.
 
     ``folder`` must be new.  ``docs`` is read more than once and must give the same rows each time.  Returns
     all documents as they lie afterwards, with their own columns, _old_shard, _slot and _shard: those of
-    written shards as read back, the others from ``docs``.  The three columns replace those of an earlier call.
+    written shards as read back, the others from ``docs``.  The three columns replace those of an earlier call;
+    other columns may have any names.
     """
-    docs = docs.withColumn("_old_shard", old_shard.cast("int")).drop("_slot", "_shard")
-    columns = [*docs.columns, "_slot", "_shard"]
-    placed, changed = _placed(_in_blocks(docs, F.col("_old_shard")), shards)
+    weights = _weights(shards)
+    own = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c not in ("_old_shard", "_slot", "_shard")]
+    placed, changed = _placed(_sized(docs, old_shard, F.struct(*own).alias("_row")), weights)
+    columns = ["_row.*", "_old_shard", "_slot", "_shard"]
     untouched = _with_slots(placed.where(~F.col("_shard").isin(changed))).select(columns)
     if not changed:
         return untouched
     _with_slots(placed.where(F.col("_shard").isin(changed))).select(columns).write.partitionBy("_shard").parquet(folder)
-    written = docs.sparkSession.read.schema(untouched.schema).parquet(folder).select(columns)
-    return written if len(changed) == shards else written.union(untouched)
+    written = docs.sparkSession.read.schema(untouched.schema).parquet(folder)  # _shard, the folders' name, is the last column of both
+    return written if changed >= set(range(len(weights))) else written.union(untouched)

@@ -203,6 +203,27 @@ def test_resharding_is_even_and_moves_little(docs, empty, rows, spark):
     assert resharding.reshard(empty, F.lit(0), 4).count() == 0
 
 
+@pytest.mark.parametrize(("old", "new"), [(12, 8), (12, 1), (3, [1, 2, 0.5]), (5, [3, 1]), (2, [1, 0, 1])])
+def test_fewer_shards_and_given_capacities_move_the_fewest_bytes(spark, old, new):
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 37).cast("int")).alias("text"))
+    placed = resharding.reshard(docs, F.col("doc_id") % old, new).toPandas()
+    weights = [1] * new if isinstance(new, int) else new
+    total, before, after = placed["size"].sum(), placed.groupby("old_shard")["size"].sum(), placed.groupby("shard")["size"].sum()
+    capacity = [total * w / sum(weights) for w in weights]
+    assert len(placed) == 20000 and set(placed.shard) <= set(range(len(weights)))
+    assert all(abs(after.get(i, 0) - c) <= 1000 for i, c in enumerate(capacity))  # a block has about 400 bytes
+    fewest = sum(max(0, size - (capacity[i] if i < len(capacity) else 0)) for i, size in before.items())
+    assert placed[placed.old_shard != placed.shard]["size"].sum() <= fewest + 1000 * len(weights)
+
+
+def test_resharding_keeps_columns_with_names_of_its_own(spark, scratch):
+    names = ["doc_id", "text", "_size", "_crc32", "_block", "_begin", "_row", "_id", "a.b"]
+    docs = spark.createDataFrame([(i, "x" * i, *["own"] * 7) for i in range(50)], names)
+    after = resharding.rewrite(docs, F.lit(0), f"{scratch}/a", 2)
+    assert after.columns == [*names, "_old_shard", "_slot", "_shard"]
+    assert sorted(tuple(r)[:9] for r in after.collect()) == [tuple(r) for r in docs.collect()]
+
+
 def test_rewritten_shards_hold_every_row(spark, scratch):
     rows = [(None if i % 50 == 0 else i // 2, None if i % 31 == 0 else "é" * (i % 37), f"s{i}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(4)
