@@ -5,11 +5,14 @@
    dealt to hash ranges as packed arrays; each task combines its own equal signatures first, so
    that a very common one arrives once from each batch.  They name the set by its hash, so copies
    in different batches are one node and need no links.
-3. Sets connected by shared signatures form candidate groups.  A group is cut into blocks.  Each is
+3. Sets connected by shared signatures form candidate groups.  A passage that many documents have can connect
+   thousands of sets that are not similar.  So a large group is divided: similar sets also share one of
+   their rarest shingles, of which a set with only that passage in common has none.
+4. What is left of a group is cut into blocks.  Each is
    compared exactly within itself and with the group's first set, in a task of its own.  Sets that this links to the
    first one need no more; only the rest is compared with all blocks.  So a large group of near copies
    takes work in proportion to its size.
-4. Components of the links that held are the result.
+5. Components of the links that held are the result.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kempt.llm.components import components, local_components
@@ -152,6 +155,38 @@ def _compare(rows: pa.Table, width: int, percent: int) -> pa.Table:
     return _links(*local_components(ids[first[i]], ids[second[j]]))
 
 
+def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [x.astype(np.int64) for _, x in shingle_sets(batch.column("text"), width)]
+        bound = np.cumsum([0, *map(len, sets)])
+        flat = np.concatenate(sets) if sets else np.zeros(0, np.int64)
+        features = pa.ListArray.from_arrays(pa.array(bound, pa.int32()), pa.array(flat))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "component")), features], ["node", "component", "features"])
+
+
+def _divided(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """``groups`` (node and component) with those larger than a block divided; sets without a possible partner are left out.
+
+    With a group's shingles in any fixed order, here the rarest first, two similar sets share one
+    of their first ones: as many as a set can lack of the other, and one more.
+    """
+    n = groups.groupBy("component").agg(F.count("*").alias("n"))
+    sized = groups.join(n, "component")
+    large = sized.where(F.col("n") > BLOCK)
+    texts = docs.join(large, docs.doc_id == large.node).dropDuplicates(["node"]).select("node", "component", "text")
+    features = texts.mapInArrow(partial(_features, width=width), "node long, component long, features array<long>")
+    each = features.select("node", "component", F.size("features").alias("size"), F.explode("features").alias("shingle"))
+    key = ["component", "shingle"]
+    common = each.groupBy(*key).agg(F.count("*").alias("held")).where("held > 1")
+    order = Window.partitionBy("node").orderBy(F.coalesce("held", F.lit(0)), "shingle")
+    lacking = F.col("size") - F.ceil(F.col("size") * percent / 100)
+    rarest = each.join(common, key, "left").withColumn("at", F.row_number().over(order)).where(F.col("at") <= lacking + 1)
+    rarest = materialize(rarest.select(*key, "node"))
+    first = rarest.groupBy(*key).agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    found = components(rarest.join(first, key).select(F.col("node").alias("a"), "b"))
+    return sized.where(F.col("n") <= BLOCK).select("node", "component").union(found)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -175,6 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     met = signed.groupBy("part").applyInArrow(_meet, "a long, b long")
     groups = components(met).join(heads, F.col("node") == F.col("one"))
     groups = materialize(groups.select(F.col("head").alias("node"), "component"))
+    groups = materialize(_divided(docs, groups, width, percent))
     blocks = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
