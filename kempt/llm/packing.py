@@ -21,7 +21,8 @@ SEQUENCE = 1024
 GROUP = 8192
 GROUP_BYTES = 1 << 26
 END_OF_TEXT = "<|endoftext|>"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own pattern, written so that no match is tried again with fewer characters.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def encoder(folder: str):

@@ -280,3 +280,7 @@ def test_long_white_space_is_encoded():
     ids = packing.token_ids(TOKENIZERS)
     blanks = ids("a" + " " * 1_000_000 + "b")
     assert blanks == [64, *[blanks[1]] * 999_999, blanks[-1]] and len(blanks) == 1_000_001
+
+
+def test_trailing_white_space_needs_no_second_encoder():
+    assert len(packing.encoder(TOKENIZERS).encode("a" + " " * 1_000_000)) > 1
