@@ -5,13 +5,14 @@ brought together that may be equal:
 
 1. In each 50 bytes the 20 with the smallest hash are an anchor.  Equal passages have equal anchors.
    Anchors are dealt to hash ranges; those of one document only are done with.
-2. The text around each other anchor, as far as a passage with it can reach, is dealt out by the anchor.
+2. The text around each other anchor, as far as the passages that have it reach, is dealt out by the anchor.
 3. Each range sorts the suffixes of its texts (``suffixes``).  Neighbours with a common prefix of 50
    bytes are equal passages.  All but those of the smallest doc_id are marked.
 4. The marks return to their documents.
 
 Documents are handled in buckets by id.  Copies within a task are combined before they are dealt
-out, so that a very common passage arrives once from each bucket.
+out, so that a very common passage arrives once from each bucket.  The number of buckets and ranges follows the
+bytes of text alone, so that each has the same amount of work in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -24,14 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kempt.llm.hashing import U64, chunks, gram_hashes, span_hashes, utf8
-from kempt.llm.packed import joined, pack_sorted, range_bounds, ranges, unpack_sorted
+from kempt.llm.hashing import U64, chunks, gram_hashes, mix, span_hashes, utf8
+from kempt.llm.packed import joined, pack_sorted, range_bounds, unpack_sorted
 from kempt.llm.suffixes import share_prefix, suffix_array, words_at
 
 PASSAGE = 50
 ANCHOR = 20
 #: Bytes of text sorted at once.
 SORTED_BYTES = 1 << 19
+#: Bytes of text in a bucket of documents or a range of anchors, and the fewest of both.
+RANGE_BYTES = 1 << 24
+RANGES = 64
+#: Anchors combined at once in a task.
+FLUSH = 1 << 20
+#: Passages whose text is dealt out as one, so that its length fits a byte.
+PASSAGES = 200
 _REACH = PASSAGE - ANCHOR  # bytes of a passage that may stand before its anchor
 _DEALT = "part int, docs binary, keys binary, starts binary, sizes binary, texts binary"
 _NAMES = ["part", "docs", "keys", "starts", "sizes", "texts"]
@@ -47,19 +55,23 @@ def _slide(x: np.ndarray, pick) -> np.ndarray:
     return pick(out[: len(out) - rest], out[rest:]) if rest else out
 
 
-def anchors(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all passages of the texts, in order."""
+def anchors(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the text of neighbouring passages with the same anchor starts and ends, and the anchors' hashes.
+
+    Every passage of the texts lies in just one of these stretches.
+    """
     if len(data) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    value = gram_hashes(data, ANCHOR) | U64(1)
-    least = _slide(value, np.minimum)  # of each passage
-    inside = np.ones(len(least) + 1, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = _slide(gram_hashes(data, ANCHOR) | U64(1), np.minimum)  # of each passage
     for end in off[1:-1]:
-        inside[max(0, end - PASSAGE + 1) : end] = 0  # would cross into the next text
-    least[inside[:-1] == 0] = 0
-    padded = np.concatenate([np.zeros(_REACH, np.uint64), least, np.zeros(_REACH, np.uint64)])
-    at = np.flatnonzero(_slide(padded, np.maximum) == value)
-    return at, value[at]
+        least[max(0, end - PASSAGE + 1) : end] = 0  # would cross into the next text
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    count = np.diff(np.append(first, len(least)))
+    first, count = first[least[first] > 0], count[least[first] > 0]
+    parts = -(-count // PASSAGES)
+    start = np.repeat(first, parts) + PASSAGES * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    end = np.minimum(start + PASSAGES, np.repeat(first + count, parts)) + PASSAGE - 1
+    return start, end, mix(least[start])  # as the smallest ones, their own hashes crowd the lower ranges
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -67,34 +79,42 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(6)], _NAMES)
 
 
+def _dealt_anchors(value: np.ndarray, doc: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    """Each anchor once (these rows have starts), and those that several of the documents have as
+    found already; they go to any range, which passes them on."""
+    order = np.lexsort((doc, value))
+    value, doc = value[order], doc[order]
+    fresh = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))[: len(value)]
+    value, doc = value[fresh], doc[fresh]
+    again = np.append(False, value[1:] == value[:-1])[: len(value)]
+    several = again | np.append(again[1:], False)[: len(value)]
+    rows = []
+    if several.any():
+        by_doc = np.argsort(doc[several], kind="stable")
+        rows.append((int(value.sum(dtype=np.uint64) % U64(n_ranges)), pack_sorted(doc[several][by_doc]), value[several][by_doc].astype("u4").tobytes(), None, None, None))
+    value, doc = value[~again], doc[~again]
+    bound = range_bounds(value, n_ranges)
+    for part, (a, b) in enumerate(zip(bound[:-1], bound[1:], strict=True)):
+        if a < b:
+            by_doc = np.argsort(doc[a:b], kind="stable")
+            rows.append((part, pack_sorted(doc[a:b][by_doc]), value[a:b][by_doc].astype("u4").tobytes(), b"", None, None))
+    return _rows(rows)
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[pa.RecordBatch]:
-    """Each anchor once from a run of texts (these rows have starts), and those that several of its
-    documents have as found already; they go to any range, which passes them on."""
-    spread = 0
+    values, docs, held = [], [], 0
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for row, data, off in chunks(batch.column("text")):
-            at, value = anchors(data, off)
-            doc = ids[row + np.searchsorted(off, at, "right") - 1]
-            order = np.lexsort((doc, value))
-            value, doc = value[order], doc[order]
-            fresh = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))[: len(value)]
-            value, doc = value[fresh], doc[fresh]
-            again = np.append(False, value[1:] == value[:-1])[: len(value)]
-            several = again | np.append(again[1:], False)[: len(value)]
-            rows = []
-            if several.any():
-                by_doc = np.argsort(doc[several], kind="stable")
-                spread += 1
-                rows.append(((row + spread * 7919) % n_ranges, pack_sorted(doc[several][by_doc]), value[several][by_doc].astype("u4").tobytes(), None, None, None))
-            value, doc = value[~again], doc[~again]
-            bound = range_bounds(value, n_ranges)
-            for part, (a, b) in enumerate(zip(bound[:-1], bound[1:], strict=True)):
-                if a < b:
-                    by_doc = np.argsort(doc[a:b], kind="stable")
-                    rows.append((part, pack_sorted(doc[a:b][by_doc]), value[a:b][by_doc].astype("u4").tobytes(), b"", None, None))
-            if rows:
-                yield _rows(rows)
+            start, _, value = anchors(data, off)
+            values.append(value)
+            docs.append(ids[row + np.searchsorted(off, start, "right") - 1])
+            held += len(value)
+            if held > FLUSH:
+                yield _dealt_anchors(np.concatenate(values), np.concatenate(docs), n_ranges)
+                values, docs, held = [], [], 0
+    if held:
+        yield _dealt_anchors(np.concatenate(values), np.concatenate(docs), n_ranges)
 
 
 def _by_bucket(doc: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
@@ -127,14 +147,13 @@ def _contexts(docs: pa.Table, found: pa.Table, n_ranges: int) -> pa.Table:
     out = []
     some = np.unique(place)
     for row, data, off in chunks(texts.take(pa.array(some))):
-        at, value = anchors(data, off)
-        text = np.searchsorted(off, at, "right") - 1
+        start, end, value = anchors(data, off)
+        text = np.searchsorted(off, start, "right") - 1
         have = some[row + text].astype(np.uint64) << U64(32) | value.astype("u4")
         hit = wanted[np.minimum(np.searchsorted(wanted, have), len(wanted) - 1)] == have
-        at, value, text = at[hit], value[hit], text[hit]
-        if not len(at):
+        start, end, value, text = start[hit], end[hit], value[hit], text[hit]
+        if not len(start):
             continue
-        start, end = np.maximum(off[text], at - _REACH), np.minimum(off[text + 1], at + PASSAGE)
         whole = span_hashes(data, start, end)
         doc = ids[some[row + text]]
         order = np.lexsort((doc, whole, value))
@@ -144,7 +163,7 @@ def _contexts(docs: pa.Table, found: pa.Table, n_ranges: int) -> pa.Table:
         covered = doc > least  # an earlier document of this run has all of it
         if covered.any():
             by_doc = np.flatnonzero(covered)[np.argsort(doc[covered], kind="stable")]
-            out.append((int(whole[0] % U64(n_ranges)), pack_sorted(doc[by_doc]), None, (start - begin)[by_doc].astype("u4").tobytes(), (end - start)[by_doc].astype("u1").tobytes(), None))
+            out.append((int(whole.sum(dtype=np.uint64) % U64(n_ranges)), pack_sorted(doc[by_doc]), None, (start - begin)[by_doc].astype("u4").tobytes(), (end - start)[by_doc].astype("u1").tobytes(), None))
         keep = np.flatnonzero(~covered)
         bound = range_bounds(value[keep], n_ranges)
         for part, (a, b) in enumerate(zip(bound[:-1], bound[1:], strict=True)):
@@ -152,7 +171,7 @@ def _contexts(docs: pa.Table, found: pa.Table, n_ranges: int) -> pa.Table:
                 rows = keep[a:b][np.argsort(doc[keep[a:b]], kind="stable")]
                 size = end[rows] - start[rows]
                 spot = np.repeat(start[rows] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-                out.append((part, pack_sorted(doc[rows]), value[rows].astype("u4").tobytes(), (start - begin)[rows].astype("u4").tobytes(), size.astype("u1").tobytes(), data[spot].tobytes()))
+                out.append((part, pack_sorted(doc[rows]), value[rows].astype("u4").tobytes(), (start - begin)[rows].astype("u4").tobytes(), size.astype("u1").tobytes(), pa.compress(data[spot].tobytes(), "zstd", asbytes=True)))
     return pa.Table.from_batches([_rows(out)]) if out else none
 
 
@@ -211,7 +230,9 @@ def _repeats(rows: pa.Table, buckets: int) -> pa.Table:
         found.append((joined(known["docs"], unpack_sorted), read(known, "starts", "u4"), read(known, "sizes", "u1")))
     if len(rows):
         doc, begin, size = joined(rows["docs"], unpack_sorted), read(rows, "starts", "u4"), read(rows, "sizes", "u1")
-        data, start = joined(rows["texts"], lambda x: np.frombuffer(x, np.uint8)), np.cumsum(size) - size
+        lengths = [int(np.frombuffer(x, "u1").sum()) for x in rows["sizes"].to_pylist()]
+        texts = [pa.decompress(x, n, "zstd") for x, n in zip(rows["texts"].to_pylist(), lengths, strict=True)]
+        data, start = np.concatenate([np.frombuffer(x, np.uint8) for x in texts]), np.cumsum(size) - size
         parts = -(-len(data) // SORTED_BYTES)
         part = read(rows, "keys", "u4") % parts  # texts with the same anchor stay together
         for i in range(parts):
@@ -260,10 +281,9 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     left without characters that lost a byte.  Passages that only one document repeats stay, as do
     texts shorter than 50 bytes.  Rows without doc_id are left out; a repeated doc_id counts once.
     """
-    spark = docs.sparkSession
-    n_ranges = ranges(spark)
-    buckets = n_ranges + 1 - n_ranges % 2  # odd, so that ids with a common step spread too
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
+    n_ranges = max(RANGES, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES)
+    buckets = n_ranges + 1 - n_ranges % 2  # odd, so that ids with a common step spread too
 
     def shared(rows: pa.Table) -> pa.Table:
         found = rows.filter(rows["starts"].is_null())

@@ -7,11 +7,13 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kempt.llm import bpe, language, licenses, packing, personal_data, queries, repeated_passages, resharding
 from kempt.llm.near_duplicates import near_duplicates
+from kempt.llm.packed import pack_sorted, range_bounds
 from kempt.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, component_id string, part int, length string"
@@ -95,6 +97,14 @@ def test_repeated_passages_equal_all_windows(docs, empty, rows):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_anchors_spread_over_all_ranges():
+    """Otherwise a few tasks would hold most of a large corpus."""
+    data = np.random.default_rng(3).integers(97, 123, 500_000).astype(np.uint8)
+    *_, hashes = repeated_passages.anchors(data, np.array([0, 200_000, 500_000]))
+    held = np.diff(range_bounds(np.sort(hashes), 16))
+    assert held.min() > 0.8 * held.mean() and held.max() < 1.2 * held.mean()
+
+
 def test_personal_data_equals_plain_patterns(spark, empty):
     rng = random.Random(2)
     texts = ["".join(rng.choice("1234567890.+-@ ()ab%é") for _ in range(rng.randint(0, 60))) for _ in range(4000)]
