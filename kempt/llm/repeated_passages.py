@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kempt.llm.hashing import U64, chunks, gram_hashes, mix, span_hashes, utf8
+from kempt.llm.hashing import U64, chunks, gram_hashes, mix, span_hashes
 from kempt.llm.packed import joined, pack_sorted, range_bounds, unpack_sorted
 from kempt.llm.suffixes import share_prefix, suffix_array, words_at
 
@@ -249,27 +249,34 @@ def _repeats(rows: pa.Table, buckets: int) -> pa.Table:
 def _cut(docs: pa.Table, marks: pa.Table, with_text: bool) -> pa.Table:
     """The documents of a bucket without the marked bytes."""
     ids, texts = _texts(docs)
-    data, off = utf8(texts)
-    edge = np.zeros(len(data) + 1, np.int32)
+    place = start = size = np.zeros(0, np.int64)
     if len(marks):
-        doc, start = joined(marks["docs"], unpack_sorted), joined(marks["starts"], lambda x: np.frombuffer(x, "u4").astype(np.int64))
-        start += off[np.searchsorted(ids, doc)]
-        np.add.at(edge, start, 1)
-        np.add.at(edge, start + joined(marks["sizes"], lambda x: np.frombuffer(x, "u1").astype(np.int64)), -1)
-    gone = np.cumsum(edge[:-1]) > 0
-    removed = np.append(0, np.cumsum(gone))
-    spans = np.append(0, np.cumsum(gone & ~np.append(False, gone[:-1])[: len(gone)]))
-    rest, n_spans = [], []
-    for a, b in zip(off[:-1], off[1:], strict=True):
-        rest.append((data[a:b][~gone[a:b]] if removed[b] > removed[a] else data[a:b]).tobytes())
-        n_spans.append(int(spans[b] - spans[a]) + int(a < b and 0 < a and gone[a] and gone[a - 1]))
-    out = {
-        "doc_id": pa.array(ids, pa.int64()), "n_bytes": pa.array(np.diff(off), pa.int64()),
-        "n_removed": pa.array(removed[off[1:]] - removed[off[:-1]], pa.int64()), "n_spans": pa.array(n_spans, pa.int64()),
-        "kept_sha256": pa.array([sha256(x).hexdigest() for x in rest], pa.string()),
-    }
+        place = np.searchsorted(ids, joined(marks["docs"], unpack_sorted))
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        start, size = joined(marks["starts"], lambda x: np.frombuffer(x, "u4"))[order], joined(marks["sizes"], lambda x: np.frombuffer(x, "u1"))[order]
+    n_bytes, n_removed, n_spans, digests, kept = [], [], [], [], []
+    for row, data, off in chunks(texts):
+        own = slice(*np.searchsorted(place, [row, row + len(off) - 1]))
+        begin = off[place[own] - row] + start[own]
+        edge = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edge, begin, 1)
+        np.add.at(edge, begin + size[own], -1)
+        gone = np.cumsum(edge[:-1]) > 0
+        for a, b in zip(off[:-1], off[1:], strict=True):
+            lost = gone[a:b]
+            rest = data[a:b][~lost].tobytes()
+            n_bytes.append(int(b - a))
+            n_removed.append(int(b - a) - len(rest))
+            n_spans.append(int((lost[1:] & ~lost[:-1]).sum()) + int(lost[:1].sum()))
+            digests.append(sha256(rest).hexdigest())
+            if with_text:
+                kept.append(rest.decode(errors="ignore"))
+    out = {"doc_id": pa.array(ids, pa.int64())}
+    out |= {k: pa.array(v, pa.int64()) for k, v in (("n_bytes", n_bytes), ("n_removed", n_removed), ("n_spans", n_spans))}
+    out["kept_sha256"] = pa.array(digests, pa.string())
     if with_text:
-        out["kept"] = pa.array([x.decode(errors="ignore") for x in rest], pa.string())
+        out["kept"] = pa.array(kept, pa.string())
     return pa.table(out)
 
 

@@ -105,6 +105,20 @@ def test_anchors_spread_over_all_ranges():
     assert held.min() > 0.8 * held.mean() and held.max() < 1.2 * held.mean()
 
 
+def test_a_bucket_is_cut_in_parts_of_bounded_size(monkeypatch):
+    """The arrays for each byte are made for one part at a time, and marks find their part."""
+    sizes = []
+    cumsum = np.cumsum
+    texts = [chr(97 + i) * 400_000 for i in range(12)]
+    docs = pa.table({"doc_id": list(range(12)), "text": texts})
+    marks = pa.table({"docs": [pack_sorted(np.array([0, 7, 11]))], "starts": [np.array([0, 10, 399_900], "u4").tobytes()], "sizes": [np.array([50, 60, 100], "u1").tobytes()]})
+    monkeypatch.setattr(np, "cumsum", lambda x, *a, **k: sizes.append(len(x)) or cumsum(x, *a, **k))
+    got = repeated_passages._cut(docs, marks, True).to_pylist()
+    assert max(sizes) <= 1 << 20
+    assert {r["doc_id"]: r["n_removed"] for r in got if r["n_removed"]} == {0: 50, 7: 60, 11: 100}
+    assert [r["n_spans"] for r in got] == [1, 0, 0, 0, 0, 0, 0, 1, 0, 0, 0, 1] and [len(r["kept"]) for r in got] == [400_000 - r["n_removed"] for r in got]
+
+
 def test_personal_data_equals_plain_patterns(spark, empty):
     rng = random.Random(2)
     texts = ["".join(rng.choice("1234567890.+-@ ()ab%é") for _ in range(rng.randint(0, 60))) for _ in range(4000)]
