@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kempt.llm.components import components, local_components
@@ -35,6 +35,9 @@ from kempt.session import materialize
 BLOCK = 256
 #: Signatures combined at once in a task.
 FLUSH = 1_500_000
+#: Hash ranges in which shingles are counted, and the counts kept of each: together they tell common from rare ones.
+COUNTED = 16
+COUNTS = 1 << 14
 #: The signatures of one hash range by set, the sets' hashes, and a bit for each signature that
 #: is the first of its set.
 PACKED = "part int, sigs binary, sets binary, new binary"
@@ -155,35 +158,61 @@ def _compare(rows: pa.Table, width: int, percent: int) -> pa.Table:
     return _links(*local_components(ids[first[i]], ids[second[j]]))
 
 
-def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """How many sets hold the shingles of each small hash range."""
+    held = np.zeros(COUNTED * COUNTS, np.int64)
     for batch in batches:
-        sets = [x.astype(np.int64) for _, x in shingle_sets(batch.column("text"), width)]
-        bound = np.cumsum([0, *map(len, sets)])
-        flat = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-        features = pa.ListArray.from_arrays(pa.array(bound, pa.int32()), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "component")), features], ["node", "component", "features"])
+        for _, features in shingle_sets(batch.column("text"), width):
+            np.add.at(held, _place(features), 1)
+    if held.any():
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTED), pa.int32()), pa.array([x.tobytes() for x in np.split(held, COUNTED)])], ["part", "held"])
+
+
+def _place(features: np.ndarray) -> np.ndarray:
+    return (features % U64(COUNTED * COUNTS)).astype(np.int64)
+
+
+def _total(rows: pa.Table) -> pa.Table:
+    held = sum(np.frombuffer(x, np.int64) for x in rows["held"].to_pylist())
+    return pa.table({"part": rows["part"][:1], "held": pa.array([held.tobytes()], pa.binary())})
+
+
+def _sign_rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, n_ranges: int, held: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each set's rarest shingles, as signatures that only sets of the same group share."""
+    sigs, ids, size = [], [], 0
+    for batch in batches:
+        group = mix(batch.column("component").to_numpy().astype(np.uint64))
+        node = batch.column("node").to_pylist()
+        for row, features in shingle_sets(batch.column("text"), width):
+            lacking = len(features) * (100 - percent) // 100
+            rarest = features[np.lexsort((features, held[_place(features)]))[: lacking + 1]]
+            sigs.append(mix(rarest ^ group[row]))
+            ids.append(node[row])
+            size += len(rarest)
+            if size > FLUSH:
+                yield _combined(sigs, ids, n_ranges)
+                sigs, ids, size = [], [], 0
+    if size:
+        yield _combined(sigs, ids, n_ranges)
 
 
 def _divided(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """``groups`` (node and component) with those larger than a block divided; sets without a possible partner are left out.
 
-    With a group's shingles in any fixed order, here the rarest first, two similar sets share one
+    With the shingles in any fixed order, here about the rarest first, two similar sets share one
     of their first ones: as many as a set can lack of the other, and one more.
     """
     n = groups.groupBy("component").agg(F.count("*").alias("n"))
-    sized = groups.join(n, "component")
+    sized = materialize(groups.join(n, "component"))
     large = sized.where(F.col("n") > BLOCK)
-    texts = docs.join(large, docs.doc_id == large.node).dropDuplicates(["node"]).select("node", "component", "text")
-    features = texts.mapInArrow(partial(_features, width=width), "node long, component long, features array<long>")
-    each = features.select("node", "component", F.size("features").alias("size"), F.explode("features").alias("shingle"))
-    key = ["component", "shingle"]
-    common = each.groupBy(*key).agg(F.count("*").alias("held")).where("held > 1")
-    order = Window.partitionBy("node").orderBy(F.coalesce("held", F.lit(0)), "shingle")
-    lacking = F.col("size") - F.ceil(F.col("size") * percent / 100)
-    rarest = each.join(common, key, "left").withColumn("at", F.row_number().over(order)).where(F.col("at") <= lacking + 1)
-    rarest = materialize(rarest.select(*key, "node"))
-    first = rarest.groupBy(*key).agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    found = components(rarest.join(first, key).select(F.col("node").alias("a"), "b"))
+    texts = docs.join(large, docs.doc_id == large.node).select("node", "component", "text")
+    counts = texts.mapInArrow(partial(_counts, width=width), "part int, held binary").groupBy("part").applyInArrow(_total, "part int, held binary")
+    held = [np.frombuffer(r["held"], np.int64) for r in sorted(counts.collect(), key=lambda r: r["part"])]  # 2 MB for any corpus
+    if not held:
+        return groups
+    n_ranges = ranges(docs.sparkSession, 1)
+    signed = texts.mapInArrow(partial(_sign_rarest, width=width, percent=percent, n_ranges=n_ranges, held=np.concatenate(held)), PACKED)
+    found = components(signed.groupBy("part").applyInArrow(_meet, "a long, b long"))
     return sized.where(F.col("n") <= BLOCK).select("node", "component").union(found)
 
 

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kempt.llm import bpe, language, licenses, packing, personal_data, queries, repeated_passages, resharding
-from kempt.llm.near_duplicates import near_duplicates
+from kempt.llm.components import components
+from kempt.llm.near_duplicates import _divided, near_duplicates
 from kempt.llm.packed import pack_sorted, range_bounds
 from kempt.llm.suffixes import suffix_array
+from kempt.session import materialize
 
 SCHEMA = "doc_id long, text string, component_id string, part int, length string"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -72,6 +74,28 @@ def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, width, bloc
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("alone", [0, 1 << 20])
+def test_components_of_chains_and_stars(spark, alone, monkeypatch):
+    monkeypatch.setattr("kempt.llm.components.LINKS", alone)
+    links = [(i, i + 1) for i in range(-5, 20)] + [(100, i) for i in range(90, 130)] + [(7, 7)]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {tuple(r) for r in found} == {(i, -5) for i in range(-5, 21)} | {(i, 90) for i in range(90, 130)} and len(found) == 66
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_large_groups_are_divided_without_a_row_for_each_shingle(spark, monkeypatch):
+    """Sets that only share a passage part; near copies among them stay together."""
+    plans = []
+    monkeypatch.setattr("kempt.llm.near_duplicates.BLOCK", 8)
+    monkeypatch.setattr("kempt.llm.near_duplicates.materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or materialize(df))
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"{passage} " + " ".join(f"w{i // 2}x{j}" for j in range(60)) + f" end{i}" for i in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = _divided(docs, docs.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component")), 5, 80)
+    assert {(r["node"], r["component"]) for r in found.collect()} == {(i, i - i % 2) for i in range(40)}
+    assert plans and not any("explode" in plan for plan in plans)
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(1)
     for _ in range(100):
