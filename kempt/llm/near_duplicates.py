@@ -5,7 +5,7 @@
    dealt to hash ranges as packed arrays; each task combines its own equal signatures first, so
    that a very common one arrives once from each batch.  They name the set by its hash, so copies
    in different batches are one node and need no links.
-3. Sets connected by shared signatures form candidate groups.  A passage that many documents have can connect
+3. Sets connected by shared signatures form candidate groups.  Only their texts are read from here on.  A passage that many documents have can connect
    thousands of sets that are not similar.  So a large group is divided: similar sets also share one of
    their rarest shingles, of which a set with only that passage in common has none.
 4. What is left of a group is cut into blocks.  Each is
@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 
 from kempt.llm.components import components, local_components
 from kempt.llm.hashing import U64, mix, shingle_sets
+from kempt.llm.membership import divided_by_ids
 from kempt.llm.packed import joined, range_bounds, ranges
 from kempt.llm.partenum import signatures
 from kempt.session import materialize
+from kempt.stored import stored, stored_for
 
 #: Documents in a block of a candidate group.
 BLOCK = 256
@@ -38,6 +40,8 @@ FLUSH = 1_500_000
 #: Hash ranges in which shingles are counted, and the counts kept of each: together they tell common from rare ones.
 COUNTED = 16
 COUNTS = 1 << 14
+#: Bytes moved of a signature.  Its hash range tells more of it; the few sets that still meet by chance are compared and found apart.
+SIGNATURE_BYTES = 6
 #: The signatures of one hash range by set, the sets' hashes, and a bit for each signature that
 #: is the first of its set.
 PACKED = "part int, sigs binary, sets binary, new binary"
@@ -53,6 +57,10 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(one), pa.array(two)], ["doc_id", "n_shingles", "one", "two"])
 
 
+def _shortened(sigs: np.ndarray) -> bytes:
+    return sigs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES].tobytes()
+
+
 def _combined(sigs: list[np.ndarray], ids: list[int], n_ranges: int) -> pa.RecordBatch:
     """Packed rows of one (signature, set) for each signature.
 
@@ -82,7 +90,7 @@ def _combined(sigs: list[np.ndarray], ids: list[int], n_ranges: int) -> pa.Recor
             order = np.argsort(doc[a:b], kind="stable")
             ids = doc[a:b][order]
             new = np.append(True, ids[1:] != ids[:-1])
-            rows.append((part, sig[a:b][order].tobytes(), ids[new].tobytes(), np.packbits(new).tobytes()))
+            rows.append((part, _shortened(sig[a:b][order]), ids[new].tobytes(), np.packbits(new).tobytes()))
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["part", "sigs", "sets", "new"])
 
 
@@ -114,10 +122,11 @@ def _links(nodes: np.ndarray, low: np.ndarray) -> pa.Table:
 
 def _meet(rows: pa.Table) -> pa.Table:
     """Links sets of one hash range that share a signature."""
-    sig = joined(rows["sigs"], lambda x: np.frombuffer(x, np.uint64))
+    short = joined(rows["sigs"], lambda x: np.frombuffer(x, np.uint8)).reshape(-1, SIGNATURE_BYTES)
+    sig = np.pad(short, ((0, 0), (0, 8 - SIGNATURE_BYTES))).view("<u8")[:, 0]
     doc = []
     for sigs, sets, new in zip(*(rows[c].to_pylist() for c in ("sigs", "sets", "new")), strict=True):
-        first = np.unpackbits(np.frombuffer(new, np.uint8), count=len(sigs) // 8)
+        first = np.unpackbits(np.frombuffer(new, np.uint8), count=len(sigs) // SIGNATURE_BYTES)
         doc.append(np.frombuffer(sets, np.int64)[np.cumsum(first, dtype=np.int64) - 1])
     doc = np.concatenate(doc)
     order = np.argsort(sig, kind="stable")
@@ -216,6 +225,7 @@ def _divided(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> Da
     return sized.where(F.col("n") <= BLOCK).select("node", "component").union(found)
 
 
+@stored_for()
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -239,10 +249,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     met = signed.groupBy("part").applyInArrow(_meet, "a long, b long")
     groups = components(met).join(heads, F.col("node") == F.col("one"))
     groups = materialize(groups.select(F.col("head").alias("node"), "component"))
-    groups = materialize(_divided(docs, groups, width, percent))
+    candidates = groups.select(F.col("node").alias("doc_id"))
+    texts = stored(divided_by_ids(docs, candidates)[0].join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    groups = materialize(_divided(texts, groups, width, percent))
     blocks = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def compare(cells: DataFrame) -> DataFrame:
         both = texts.join(cells, texts.doc_id == cells.node).select("component", "i", "j", "side", "doc_id", "text")
